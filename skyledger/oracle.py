@@ -1,0 +1,10 @@
+"""DuckDB SQL stating what several jobs return, over the raw feeds registered as views by name.
+
+Used by the test suite to check the Spark jobs against an independent formulation.
+"""
+
+from __future__ import annotations
+
+
+def statements() -> dict[str, str]:
+    return {}

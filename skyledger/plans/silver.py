@@ -40,10 +40,11 @@ def _payments_candidates(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("payment_id").isNotNull() & F.col("payment_data").isNotNull())
 
 
-def silver_payments(raw: DataFrame, id_width: int = 5) -> DataFrame:
+def silver_payments(raw: DataFrame, id_width: int = 5, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed payments: the booking number is the last ``id_width`` characters of the payment id, the
     time is rounded to milliseconds and the JSON payload gives currency, transaction type and amount.
-    Rows whose payload is not valid JSON are left out (see ``payments_quarantine``)."""
+    Rows whose payload is not valid JSON are left out (see ``payments_quarantine``). ``carry`` names raw
+    columns (such as ``batch``) to keep after the silver columns."""
     parsed = F.try_parse_json(F.col("payment_data"))
     return (
         _payments_candidates(raw)
@@ -55,16 +56,20 @@ def silver_payments(raw: DataFrame, id_width: int = 5) -> DataFrame:
             json_scalar_text(parsed, "currency").alias("currency"),
             json_scalar_text(parsed, "transaction_type").alias("transaction_type"),
             json_scalar_text(parsed, "amount").try_cast("decimal(10,2)").alias("amount"),
+            *[F.col(c) for c in carry],
         )
     )
 
 
-def payments_quarantine(raw: DataFrame) -> DataFrame:
+def payments_quarantine(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw payment rows held back from silver because their payload is not valid JSON."""
     return (
         _payments_candidates(raw)
         .where(~is_complete_json("payment_data"))
-        .select("payment_id", "payment_date", "payment_data", F.lit("malformed_json").alias("reason"))
+        .select(
+            "payment_id", "payment_date", "payment_data", F.lit("malformed_json").alias("reason"),
+            *[F.col(c) for c in carry],
+        )
     )
 
 
