@@ -18,9 +18,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped by ``trim_ws``: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing whitespace of any kind (``trim`` alone strips spaces only)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def normalize_code(c: Column | str) -> Column:
@@ -106,22 +110,20 @@ def clock_timestamp(day: Column | str, time: Column | str) -> Column:
     """Join an ISO day and a wall-clock time into a timestamp.
 
     A time containing upper-case ``AM`` or ``PM`` is read on a 12-hour clock (``12:10 AM`` is 00:10),
-    any other on a 24-hour clock; hours and minutes only. Invalid text gives NULL.
+    any other on a 24-hour clock; hours and minutes only. Invalid text gives NULL: the clock shape and
+    the calendar day are checked first, so the parse itself can never fail.
     """
-    d = F.try_to_date(trim_ws(day), "yyyy-M-d")
+    d = trim_ws(day)
     t = trim_ws(time)
+    text = F.concat(d, F.lit(" "), t)
+    day_ok = F.try_to_date(d, "yyyy-M-d").isNotNull()
     twelve = t.contains("AM") | t.contains("PM")
-    p12 = r"^([0-9]{1,2}):([0-9]{1,2}) (AM|PM)$"
-    p24 = r"^([0-9]{1,2}):([0-9]{1,2})$"
-    h12 = F.regexp_extract(t, p12, 1).try_cast("int")
-    m12 = F.regexp_extract(t, p12, 2).try_cast("int")
-    pm = F.regexp_extract(t, p12, 3) == F.lit("PM")
-    h24 = F.regexp_extract(t, p24, 1).try_cast("int")
-    m24 = F.regexp_extract(t, p24, 2).try_cast("int")
-    hour12 = F.pmod(h12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    ok12 = h12.between(1, 12) & m12.between(0, 59)
-    ok24 = h24.between(0, 23) & m24.between(0, 59)
-    return F.when(twelve, _assemble(d, hour12, m12, ok12)).otherwise(_assemble(d, h24, m24, ok24))
+    ok12 = t.rlike(r"^(0?[1-9]|1[0-2]):[0-5]?[0-9] (AM|PM)$")
+    ok24 = t.rlike(r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]$")
+    return (
+        F.when(day_ok & twelve & ok12, F.to_timestamp_ntz(text, F.lit("yyyy-M-d h:m a")))
+        .when(day_ok & ~twelve & ok24, F.to_timestamp_ntz(text, F.lit("yyyy-M-d H:m")))
+    )
 
 
 def schedule_departure(date_text: Column | str, time_text: Column | str) -> Column:

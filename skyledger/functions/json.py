@@ -19,15 +19,22 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"k":'), text, F.lit(',"z":0}'))
 
 
-def is_complete_json(text: Column | str) -> Column:
-    """True when the text is exactly one valid JSON value (strict quoting, nothing after it)."""
+def parse_wrapped(text: Column | str) -> Column:
+    """Variant of the wrapper object around the text; NULL when the wrapper does not parse."""
+    return F.try_parse_json(_wrapped(_col(text)))
+
+
+def is_complete_json(text: Column | str, wrapped_parse: Column | None = None) -> Column:
+    """True when the text is exactly one valid JSON value (strict quoting, nothing after it).
+    ``wrapped_parse`` may pass an already computed ``parse_wrapped(text)``."""
     t = _col(text)
-    w = _wrapped(t)
-    return (
-        F.try_parse_json(t).isNotNull()
-        & F.try_parse_json(w).isNotNull()
-        & (F.size(F.json_object_keys(w)) == 2)
-    )
+    w = parse_wrapped(t) if wrapped_parse is None else wrapped_parse
+    return w.isNotNull() & (F.size(F.json_object_keys(_wrapped(t))) == 2)
+
+
+def payload_of(wrapped_parse: Column) -> Column:
+    """The parsed text itself, taken from its wrapper object (no second parse)."""
+    return F.try_variant_get(wrapped_parse, "$.k", "variant")
 
 
 def json_kind(text: Column | str) -> Column:

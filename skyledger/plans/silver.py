@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
-from skyledger.functions.json import is_complete_json, json_scalar_text
+from skyledger.functions.json import is_complete_json, json_scalar_text, parse_wrapped, payload_of
 
 SILVER_PAYMENTS_COLUMNS = ["payment_id", "booking_id", "payment_date", "currency", "transaction_type", "amount"]
 SILVER_RATES_COLUMNS = ["change_date", "currency_type", "coin_value"]
@@ -37,7 +37,11 @@ RATE_COLUMNS = [("USD", "ILS_to_USD"), ("EUR", "ILS_to_EUR")]
 # ---------------------------------------------------------------------------------------------- payments
 
 def _payments_candidates(raw: DataFrame) -> DataFrame:
-    return raw.where(F.col("payment_id").isNotNull() & F.col("payment_data").isNotNull())
+    """Rows with an id and a payload, with the payload parsed once (inside a wrapper object that also
+    proves nothing follows the JSON value)."""
+    return raw.where(F.col("payment_id").isNotNull() & F.col("payment_data").isNotNull()).withColumn(
+        "_wrapped", parse_wrapped("payment_data")
+    )
 
 
 def silver_payments(raw: DataFrame, id_width: int = 5, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -45,10 +49,10 @@ def silver_payments(raw: DataFrame, id_width: int = 5, carry: tuple[str, ...] =
     time is rounded to milliseconds and the JSON payload gives currency, transaction type and amount.
     Rows whose payload is not valid JSON are left out (see ``payments_quarantine``). ``carry`` names raw
     columns (such as ``batch``) to keep after the silver columns."""
-    parsed = F.try_parse_json(F.col("payment_data"))
+    parsed = payload_of(F.col("_wrapped"))
     return (
         _payments_candidates(raw)
-        .where(is_complete_json("payment_data"))
+        .where(is_complete_json("payment_data", F.col("_wrapped")))
         .select(
             F.col("payment_id"),
             C.int_from_suffix("payment_id", id_width).alias("booking_id"),
@@ -65,7 +69,7 @@ def payments_quarantine(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     """Raw payment rows held back from silver because their payload is not valid JSON."""
     return (
         _payments_candidates(raw)
-        .where(~is_complete_json("payment_data"))
+        .where(~is_complete_json("payment_data", F.col("_wrapped")))
         .select(
             "payment_id", "payment_date", "payment_data", F.lit("malformed_json").alias("reason"),
             *[F.col(c) for c in carry],

@@ -73,7 +73,14 @@ class RawFeeds:
         return table_path(self.folder, name)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The landed feed, spread over at least as many partitions as the cluster has cores: a feed
+        small enough to be one file split is redistributed (a cheap round-robin of a few rows) so that
+        row-wise cleaning runs on every core; a large feed already has enough splits and is untouched."""
+        df = self.spark.read.parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     @property
     def bookings(self) -> DataFrame:
