@@ -1,10 +1,7 @@
-"""DuckDB SQL stating what several jobs return, over the raw feeds registered as views by name.
-
-Used by the test suite to check the Spark jobs against an independent formulation.
-"""
+"""DuckDB SQL stating what several jobs return, over the raw feeds registered as views by name."""
 
 from __future__ import annotations
 
+from skyledger.plans.sql import statements
 
-def statements() -> dict[str, str]:
-    return {}
+__all__ = ["statements"]

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from skyledger.functions import cleaning as C
 from skyledger.plans import silver as S
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _all_not_null(cols: list[str]) -> Column:
@@ -161,7 +164,7 @@ def gold_booking_fanout(
 # ------------------------------------------------------------------------------------------------ repairs
 
 def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 def latest_check_in_per_booking(check_ins: DataFrame) -> DataFrame:
