@@ -8,42 +8,22 @@ from skyledger import jobs
 from skyledger.plans.sql import statements
 from tests.helpers import RAW_TABLES, diff, duck_rows, spark_rows
 
-# Jobs compared with their reference SQL (table jobs write and read back their table).
-JOBS = {
-    "silver_payments": jobs.silver_payments_job,
-    "silver_coin_change": jobs.silver_coin_change_job,
-    "silver_check_in": jobs.silver_check_in_job,
-    "silver_updates": jobs.silver_updates_job,
-    "silver_flight_booking": jobs.silver_flight_booking_job,
-    "silver_flight_schedule": jobs.silver_flight_schedule_job,
-    "silver_flights": jobs.silver_flights_job,
-    "gold_payments": jobs.gold_payments_job,
-    "gold_coin_change": jobs.gold_coin_change_job,
-    "gold_updates": jobs.gold_updates_job,
-    "gold_flights": jobs.gold_flights_job,
-    "gold_booking": jobs.gold_booking_job,
-    "revenue_by_destination": jobs.revenue_by_destination,
-    "revenue_known_destinations": jobs.revenue_known_destinations,
-    "avg_price_ils": jobs.avg_price_ils,
-    "avg_days_before_trip": jobs.avg_days_before_trip,
-    "payment_distribution": jobs.payment_distribution,
-    "scan_bronze_batches": jobs.scan_bronze_batches,
-    "flight_fuel_cost": jobs.flight_fuel_cost,
-    "schedule_conflicts": jobs.schedule_conflicts,
-    "payments_without_booking": jobs.payments_without_booking,
-    "currency_mix_by_month": jobs.currency_mix_by_month,
-    "booking_id_conflicts": jobs.booking_id_conflicts,
-}
+
+
+def job_for(name: str):
+    """The job computing query ``name`` (table jobs carry a ``_job`` suffix)."""
+    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
 
 
 def test_every_statement_has_a_job():
-    assert set(statements()) == set(JOBS)
+    for name in statements():
+        assert callable(job_for(name))
 
 
 @pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", sorted(statements()))
 def test_job_matches_reference_sql(spark, request, folder_fixture, name):
     folder = request.getfixturevalue(folder_fixture)
-    got = spark_rows(JOBS[name](spark, folder))
+    got = spark_rows(job_for(name)(spark, folder))
     want = duck_rows(statements()[name], folder, RAW_TABLES)
     assert got == want, diff(got, want)
