@@ -74,7 +74,15 @@ class Warehouse:
         return df
 
     def read_quarantine(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path(name))
+        """Rows held back from a load; empty (with the quarantine's columns) when none were."""
+        df = loads.read_if_exists(self.spark, self.quarantine_path(name))
+        if df is not None:
+            return df
+        if name == "silver_payments":
+            shape = silver.payments_quarantine(self.raw.payments, carry=("batch",))
+        else:
+            shape = gold.check_in_quarantine(self.read("silver_check_in"))
+        return self.spark.createDataFrame([], shape.schema)
 
     # ---------------------------------------------------------------------------------------- loads
     def load_silver_payments(self, raw: DataFrame | None = None) -> None:
