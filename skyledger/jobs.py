@@ -518,7 +518,7 @@ def delay_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Weekly passengers per route for the eight weeks after the last booked departure week."""
+    """Weekly passengers booked per route for the eight weeks after the latest booking week."""
     v = _views(spark, raw_dir)
     weekly = models.weekly_passengers(v.bookings_detail)
     last_week = weekly.select(F.max("week")).scalar()

@@ -105,10 +105,11 @@ def delay_risk(features: DataFrame, as_of: Column) -> DataFrame:
 
 
 def weekly_passengers(bookings_detail: DataFrame) -> DataFrame:
-    """Passengers per route and departure week (weeks start on Monday)."""
-    week = F.date_trunc("week", F.col("departure_day").cast("timestamp")).cast("date")
+    """Passengers booked per route and booking week (weeks start on Monday). Booking weeks, unlike
+    departure weeks, are complete up to the latest booking, so the series is not cut off at its end."""
+    week = F.date_trunc("week", F.col("booking_date")).cast("date")
     return (
-        bookings_detail.where(F.col("departure_day").isNotNull())
+        bookings_detail.where(F.col("booking_date").isNotNull())
         .groupBy("route", week.alias("week"))
         .agg(F.sum(F.coalesce(F.col("passenger_count"), F.lit(0))).cast("double").alias("passengers"))
     )
