@@ -374,6 +374,17 @@ def currency_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rates.currency_mix_by_month(_views(spark, raw_dir).payments)
 
 
+def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments per month and transaction type with each type's share of the month."""
+    return rates.payment_method_mix(_views(spark, raw_dir).payments)
+
+
+def stale_status_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Flights past their scheduled departure whose latest status is neither DEPARTED nor CANCELLED."""
+    v = _views(spark, raw_dir)
+    return flights.stale_status_flights(v.scheduled_departure, v.updates)
+
+
 # ------------------------------------------------------------------------------------------- quality
 
 def flight_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:

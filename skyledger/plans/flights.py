@@ -176,3 +176,21 @@ def schedule_destination_backfill(schedule: DataFrame, bookings: DataFrame) -> D
         "airline_name", "departure_date",
     )
     return known.select(*S.SILVER_SCHEDULE_COLUMNS).unionByName(filled).distinct()
+
+
+# Statuses that close a flight's status history.
+FINAL_STATUSES = ["DEPARTED", "CANCELLED"]
+
+
+def stale_status_flights(departures: DataFrame, updates: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Flights whose earliest scheduled departure is before ``as_of`` (default: the latest update time,
+    as a scalar subquery) but whose latest status is not final, i.e. a closing status event is missing."""
+    if as_of is None:
+        as_of = updates.select(F.max("update_time")).scalar()
+    latest = G.latest_status(updates)
+    return (
+        departures.where(F.col("departure") < as_of)
+        .join(latest, "flight_id", "inner")
+        .where(~F.coalesce(F.col("status").isin(*FINAL_STATUSES), F.lit(False)))
+        .select("flight_id", F.col("departure").alias("scheduled"), "status", "update_time")
+    )

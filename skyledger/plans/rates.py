@@ -59,3 +59,15 @@ def currency_mix_by_month(payments: DataFrame) -> DataFrame:
             F.sum("amount").cast("decimal(20,2)").alias("amount"),
         )
     )
+
+
+def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Payments per month and transaction type: count, summed amount and the share of all payments of
+    that month, to watch how customers pay over time."""
+    per = (
+        payments.where(F.col("payment_date").isNotNull())
+        .groupBy(F.date_format("payment_date", "yyyy-MM").alias("month"), "transaction_type")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("amount"))
+    )
+    month_total = F.sum("payments").over(Window.partitionBy("month"))
+    return per.withColumn("share", (F.col("payments") / month_total).cast("double"))

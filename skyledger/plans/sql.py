@@ -283,6 +283,16 @@ JOIN (
 """
 
 REPORTS = {
+    "payment_method_mix": """
+        SELECT month, transaction_type, payments, amount, payments / sum(payments) OVER (PARTITION BY month) AS share
+        FROM (SELECT strftime(payment_date, '%Y-%m') AS month, transaction_type, count(*) AS payments,
+                     CAST(sum(amount) AS DECIMAL(20,2)) AS amount
+              FROM silver_payments WHERE payment_date IS NOT NULL GROUP BY 1, 2)""",
+    "stale_status_flights": """
+        SELECT d.flight_id, d.departure AS scheduled, u.status, u.update_time
+        FROM departures d JOIN latest_update u ON d.flight_id = u.flight_id
+        WHERE d.departure < (SELECT max(update_time) FROM silver_updates)
+          AND NOT coalesce(u.status IN ('DEPARTED', 'CANCELLED'), false)""",
     "revenue_by_airline": """
         SELECT a.airline_name, count(*) AS bookings, CAST(sum(p.passenger_count) AS BIGINT) AS passengers,
                CAST(sum(p.price_ils) AS DECIMAL(28,2)) AS revenue
