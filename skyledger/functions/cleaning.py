@@ -99,13 +99,6 @@ def day_to_midnight(c: Column | str) -> Column:
     return trim_ws(c).try_cast("date").cast("timestamp_ntz")
 
 
-def _assemble(day: Column, hour: Column, minute: Column, valid: Column) -> Column:
-    return F.when(
-        valid & day.isNotNull(),
-        F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0)),
-    )
-
-
 def clock_timestamp(day: Column | str, time: Column | str) -> Column:
     """Join an ISO day and a wall-clock time into a timestamp.
 
@@ -134,15 +127,13 @@ def schedule_departure(date_text: Column | str, time_text: Column | str) -> Colu
     (``TBD``, NULL, seconds, AM/PM) means midnight.
     """
     raw = F.substring_index(trim_ws(date_text), " ", 1)
-    day = F.when(raw.contains("/"), F.try_to_date(raw, "d/M/yyyy")).otherwise(
-        F.try_to_date(raw, "yyyy-M-d")
-    )
+    day = F.when(raw.contains("/"), F.try_to_date(raw, "d/M/yyyy")).otherwise(F.try_to_date(raw, "yyyy-M-d"))
     t = trim_ws(time_text)
     clock = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
-    good = t.rlike(clock)
-    hour = F.when(good, F.regexp_extract(t, clock, 1).cast("int")).otherwise(F.lit(0))
-    minute = F.when(good, F.regexp_extract(t, clock, 2).cast("int")).otherwise(F.lit(0))
-    return _assemble(day, hour, minute, F.lit(True))
+    minutes = F.coalesce(
+        F.regexp_extract(t, clock, 1).try_cast("int") * 60 + F.regexp_extract(t, clock, 2).try_cast("int"), F.lit(0)
+    )
+    return F.timestamp_add("MINUTE", minutes, day.cast("timestamp_ntz"))
 
 
 def day_text_of(ts: Column | str) -> Column:

@@ -55,11 +55,16 @@ def gold_flights(schedule: DataFrame, flights: DataFrame, updates: DataFrame) ->
 
 def check_in_pairs(check_ins: DataFrame) -> DataFrame:
     """Distinct (id text, check-in time) pairs with ``booking_key``, the id read as an integer. Ids that
-    are not integers get a NULL key and so match no booking."""
+    are not integers get a NULL key and so match no booking. Rows are hash-partitioned by the key
+    before the distinct, so the distinct and the later join by booking number share one shuffle."""
     return (
-        check_ins.select(F.col("booking_id").alias("check_in_id"), "check_in_date")
+        check_ins.select(
+            C.integer_text(C.trim_ws("booking_id")).alias("booking_key"),
+            F.col("booking_id").alias("check_in_id"),
+            "check_in_date",
+        )
+        .repartition("booking_key")
         .distinct()
-        .withColumn("booking_key", C.integer_text(C.trim_ws("check_in_id")))
     )
 
 
@@ -99,10 +104,13 @@ def gold_booking(
 ) -> DataFrame:
     """Booking facts: price in shekels at the booking day's rate (1 when there is none), payment count,
     each distinct check-in, lead times and the scheduled destination. Several check-ins, rate rows or
-    flight rows fan a booking out over several rows, exactly as the merge keys allow."""
-    b = bookings.withColumn("booking_key", F.col("booking_id").cast("bigint")).withColumn(
-        "booking_day", F.col("booking_date").cast("date").cast("timestamp_ntz")
-    )
+    flight rows fan a booking out over several rows, exactly as the merge keys allow. ``bookings`` may
+    already carry ``booking_key`` and ``num_of_payments`` (as ``bookings_with_currency`` gives them);
+    otherwise they are derived here from ``payments``."""
+    b = bookings if "booking_key" in bookings.columns else bookings.withColumn("booking_key", F.col("booking_id").cast("bigint"))
+    b = b.withColumn("booking_day", F.col("booking_date").cast("date").cast("timestamp_ntz"))
+    if "num_of_payments" not in b.columns:
+        b = b.join(payment_counts(payments), "booking_key", "left")
     fl = flights.select(
         "flight_id",
         F.col("departure_date").alias("scheduled_departure"),
@@ -110,8 +118,7 @@ def gold_booking(
     )
     r = rates_for_join(rates)
     joined = (
-        b.join(payment_counts(payments), "booking_key", "left")
-        .join(check_in_pairs(check_ins).drop("check_in_id"), "booking_key", "left")
+        b.join(check_in_pairs(check_ins).drop("check_in_id"), "booking_key", "left")
         .join(
             r,
             (F.col("currency_type") == F.col("rate_currency")) & (F.col("booking_day") == F.col("rate_day")),

@@ -135,6 +135,16 @@ def booking_currency(payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_summary(payments: DataFrame) -> DataFrame:
+    """Per booking number (``booking_key``, bigint): the paid currency (smallest non-NULL text) and
+    the number of payment rows. One aggregation serves both the silver and the gold bookings."""
+    return (
+        payments.where(F.col("booking_id").isNotNull())
+        .groupBy(F.col("booking_id").cast("bigint").alias("booking_key"))
+        .agg(F.min("currency").alias("currency_type"), F.count(F.lit(1)).alias("num_of_payments"))
+    )
+
+
 def bookings_in_shape(raw: DataFrame) -> DataFrame:
     """Raw booking rows the silver load keeps: flight number and a departure day in an accepted shape."""
     return raw.where(F.col("F_N").isNotNull() & F.col("D_D").isNotNull() & C.booking_day_shape_ok("D_D"))
@@ -159,8 +169,12 @@ def clean_bookings(raw: DataFrame, legacy_key: bool = False) -> DataFrame:
 
 
 def bookings_with_currency(raw: DataFrame, payments: DataFrame, legacy_key: bool = False) -> DataFrame:
-    """``clean_bookings`` with ``currency_type`` from the booking's payments (NULL when unpaid)."""
-    return clean_bookings(raw, legacy_key).join(booking_currency(payments), "booking_id", "left")
+    """``clean_bookings`` with ``currency_type`` (NULL when unpaid) and ``num_of_payments`` from the
+    booking's payments, plus ``booking_key``, the booking number as the bigint join key that the gold
+    joins by booking number reuse, so bookings are shuffled by booking number only once."""
+    b = clean_bookings(raw, legacy_key).withColumn("booking_key", F.col("booking_id").cast("bigint"))
+    joined = b.join(payment_summary(payments), "booking_key", "left")
+    return joined.withColumn("num_of_payments", F.coalesce(F.col("num_of_payments"), F.lit(0)).cast("bigint"))
 
 
 def silver_flight_booking(raw: DataFrame, payments: DataFrame, legacy_key: bool = False) -> DataFrame:

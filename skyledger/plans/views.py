@@ -64,7 +64,7 @@ class WarehouseViews:
 
     @cached_property
     def gold_booking(self) -> DataFrame:
-        return gold.gold_booking(self.bookings, self.check_ins, self.rates, self.payments, self.gold_flights)
+        return gold.gold_booking(self.bookings_detail, self.check_ins, self.rates, self.payments, self.gold_flights)
 
     # shared derived inputs of reports
     @cached_property
