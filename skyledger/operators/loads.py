@@ -1,10 +1,18 @@
 """Loads of DataFrames into Parquet tables: replace, append, per-batch append, merge and high-water.
 
-No table format with ``MERGE`` is assumed. A merge computes the merged table as a DataFrame (target rows
-whose key is not in the source, plus all source rows) and writes it as a new version folder
-``<table>/v=<n>``; the version becomes current only once it is recorded in ``<table>/_versions``, so a
-failed write never exposes half a table and nothing is deleted. On a catalog whose tables support it,
-``DataFrame.mergeInto`` does the same work in place.
+No table format with ``MERGE`` is assumed. A merge computes the merged rows as a DataFrame (target rows
+whose key is not in the source, plus all source rows). Two ways to store the result:
+
+* ``merge_into_partitions`` (used by the warehouse): the table is partitioned and only the partitions
+  the merge touches are rewritten, with dynamic partition overwrite; the cost follows the size of the
+  change, not of the table. Repeating an interrupted merge rewrites the same partitions with the same
+  rows.
+* ``load_upsert``: the whole merged table is written as a new version folder ``<table>/v=<n>`` that
+  becomes current only once recorded in ``<table>/_versions``, so a failed write never exposes half a
+  table. Suited to small tables and to first loads.
+
+Nothing is deleted by either. On a catalog whose tables support it, ``DataFrame.mergeInto`` does the
+same work in place.
 """
 
 from __future__ import annotations
@@ -12,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -126,3 +134,52 @@ def load_incremental(spark: SparkSession, source: DataFrame, path: str, keys: Se
     ``column`` (every row when the table is empty). A rerun without newer rows writes the same table."""
     fresh = filter_high_water(source, read_versioned(spark, path), column)
     return load_upsert(spark, fresh, path, keys)
+
+
+def merge_into_partitions(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_col: str,
+    partition_expr: Column,
+    max_partitions: int = 100_000,
+) -> None:
+    """Merge ``source`` into the partitioned table at ``path`` on ``keys``, rewriting only the partitions
+    the merge touches.
+
+    Touched partitions are those of the source rows plus those where the target holds a key that occurs
+    in the source (found by scanning only the target's key and partition columns, so a key whose row
+    moved partition is still replaced). Those partitions are merged (target rows without a source key,
+    plus all source rows), checkpointed to the shared checkpoint folder so the write no longer reads the
+    table it replaces, and written back with dynamic partition overwrite. Partitions not touched are
+    neither read nor written. The touched-partition list is bounded by ``max_partitions`` and broadcast.
+    """
+    src = source.withColumn(partition_col, partition_expr)
+    target = read_if_exists(spark, path)
+    if target is None:
+        src.write.partitionBy(partition_col).parquet(path)
+        return
+    src_keys = src.select(*keys).dropna().distinct()
+    touched = (
+        src.select(partition_col)
+        .unionByName(target.select(*keys, partition_col).join(src_keys, list(keys), "left_semi").select(partition_col))
+        .distinct()
+    )
+    touched = bounded_partitions(touched, max_partitions)
+    affected = target.join(touched, partition_col, "left_semi")
+    merged = affected.join(src_keys, list(keys), "left_anti").unionByName(src.select(*affected.columns))
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def bounded_partitions(touched: DataFrame, max_partitions: int) -> DataFrame:
+    """The touched-partition list as a broadcast side, after checking it is within its bound."""
+    if touched.limit(max_partitions + 1).count() > max_partitions:
+        raise ValueError(f"a merge may touch at most {max_partitions} partitions")
+    return F.broadcast(touched)

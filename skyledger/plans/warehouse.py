@@ -9,8 +9,10 @@ Load rules per table:
 * silver bookings, schedule and flights: rebuilt in full, because they embed aggregates of other
   tables (booked seats, paid currency) or remove duplicates, which an append would leave stale.
 * gold payments, rates and updates: full snapshots of their silver table, overwritten.
-* gold flights: merged on ``flight_id``; gold bookings: rows later than the table's latest booking time
-  merged on ``booking_id``. Check-ins whose id is not an integer go to ``quarantine/silver_check_in``.
+* gold flights: merged on ``flight_id``, partitioned by departure month; gold bookings: rows later than
+  the table's latest booking time merged on ``booking_id``, partitioned by booking month. A merge
+  rewrites only the months it touches. Check-ins whose id is not an integer go to
+  ``quarantine/silver_check_in``.
 
 Every input of a table is loaded before it, and a second refresh on the same input changes nothing.
 """
@@ -34,6 +36,10 @@ SILVER_TABLES = [
 GOLD_TABLES = ["gold_payments", "gold_coin_change", "gold_updates", "gold_flights", "gold_booking"]
 ALL_TABLES = SILVER_TABLES + GOLD_TABLES
 MERGED_TABLES = {"gold_flights", "gold_booking"}
+# Partition column of each merged table and the month it is derived from (rows without one share a
+# partition named ``unknown``).
+MERGE_PARTITIONS = {"gold_flights": ("departure_month", "departure_date"), "gold_booking": ("booking_month", "booking_date")}
+MERGE_KEYS = {"gold_flights": ["flight_id"], "gold_booking": ["booking_id"]}
 
 # Row-wise silver tables loaded from landed files by a checkpointed stream: raw feed and transform.
 STREAMED_SILVER = {
@@ -63,12 +69,9 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Current contents of a warehouse table."""
-        if name in MERGED_TABLES:
-            df = loads.read_versioned(self.spark, self.path(name))
-            if df is None:
-                raise FileNotFoundError(f"{name} has not been loaded")
-            return df
         df = self.spark.read.parquet(self.path(name))
+        if name in MERGED_TABLES:
+            return df.select(*(gold.GOLD_FLIGHTS_COLUMNS if name == "gold_flights" else gold.GOLD_BOOKING_COLUMNS))
         if name == "silver_payments":
             return df.select(*silver.SILVER_PAYMENTS_COLUMNS)
         return df
@@ -119,9 +122,18 @@ class Warehouse:
     def load_snapshot(self, name: str) -> None:
         loads.load_replace(self.read(SNAPSHOTS[name]), self.path(name))
 
+    def merge(self, name: str, rows: DataFrame) -> None:
+        """Merge ``rows`` into the merged gold table ``name`` on its key, rewriting only touched months."""
+        part_col, month_of = MERGE_PARTITIONS[name]
+        month = F.coalesce(F.date_format(month_of, "yyyy-MM"), F.lit("unknown"))
+        loads.merge_into_partitions(self.spark, rows, self.path(name), MERGE_KEYS[name], part_col, month)
+
+    def existing(self, name: str) -> DataFrame | None:
+        return self.read(name) if loads.read_if_exists(self.spark, self.path(name)) is not None else None
+
     def load_gold_flights(self) -> None:
         df = gold.gold_flights(self.read("silver_flight_schedule"), self.read("silver_flights"), self.read("gold_updates"))
-        loads.load_upsert(self.spark, df, self.path("gold_flights"), ["flight_id"])
+        self.merge("gold_flights", df)
 
     def load_gold_booking(self, incremental: bool = True) -> None:
         """Merge gold bookings on ``booking_id``; with ``incremental`` only bookings later than the
@@ -135,9 +147,14 @@ class Warehouse:
             self.read("silver_payments"),
             self.read("gold_flights"),
         )
+        self.merge_gold_booking(df, incremental)
+
+    def merge_gold_booking(self, rows: DataFrame, incremental: bool = True) -> None:
+        """Merge gold booking rows; with ``incremental`` only rows strictly later than the table's latest
+        booking time (every row when the table is empty or missing)."""
         if incremental:
-            df = loads.filter_high_water(df, loads.read_versioned(self.spark, self.path("gold_booking")), "booking_date")
-        loads.load_upsert(self.spark, df, self.path("gold_booking"), ["booking_id"])
+            rows = loads.filter_high_water(rows, self.existing("gold_booking"), "booking_date")
+        self.merge("gold_booking", rows)
 
     def refresh(self) -> DataFrame:
         """Run every load in dependency order and return (table_name, rows) for all twelve tables."""

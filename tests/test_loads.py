@@ -59,3 +59,26 @@ def test_warehouse_refresh_twice_changes_nothing(spark, small_dir, scratch_dir):
     assert {name: spark_rows(wh.read(name)) for name in ALL_TABLES} == snapshot
     assert wh.read_quarantine("silver_payments").count() >= 0
     assert first["gold_payments"] == first["silver_payments"]
+
+
+def test_partition_scoped_merge(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(scratch_dir, "m")
+    part = F.col("month")
+    first = spark.createDataFrame([(1, "2026-01", "a"), (2, "2026-01", "b"), (3, "2026-02", "c"), (4, "2026-03", "d")],
+                                  "k int, month string, v string")
+    loads.merge_into_partitions(spark, first, path, ["k"], "p", part)
+    untouched = sorted(glob_files(os.path.join(path, "p=2026-03")))
+    # Key 2 moves from January to February; key 5 is new in February; March is not touched.
+    change = spark.createDataFrame([(2, "2026-02", "B"), (5, "2026-02", "e")], "k int, month string, v string")
+    loads.merge_into_partitions(spark, change, path, ["k"], "p", part)
+    rows = sorted((r.k, r.month, r.v) for r in spark.read.parquet(path).collect())
+    assert rows == [(1, "2026-01", "a"), (2, "2026-02", "B"), (3, "2026-02", "c"), (4, "2026-03", "d"), (5, "2026-02", "e")]
+    assert sorted(glob_files(os.path.join(path, "p=2026-03"))) == untouched
+    loads.merge_into_partitions(spark, change, path, ["k"], "p", part)
+    assert sorted((r.k, r.month, r.v) for r in spark.read.parquet(path).collect()) == rows
+
+
+def glob_files(folder):
+    return [(f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder) if f.endswith(".parquet")]
