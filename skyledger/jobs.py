@@ -116,19 +116,18 @@ def gold_updates_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def gold_flights_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge the current state of every scheduled flight into a new gold flights table."""
-    v = _views(spark, raw_dir)
-    path = f"{new_run_dir(spark, 'gold-flights')}/gold_flights"
-    loads.load_upsert(spark, v.gold_flights, path, ["flight_id"])
-    return loads.read_versioned(spark, path)
+    wh = Warehouse(spark, raw_dir, new_run_dir(spark, "gold-flights"))
+    wh.merge("gold_flights", _views(spark, raw_dir).gold_flights)
+    return wh.read("gold_flights")
 
 
 def gold_booking_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge booking facts into a new gold bookings table; non-integer check-in ids are quarantined."""
     v = _views(spark, raw_dir)
-    root = new_run_dir(spark, "gold-booking")
-    loads.load_replace(gold.check_in_quarantine(v.check_ins), f"{root}/quarantine/silver_check_in")
-    loads.load_upsert(spark, v.gold_booking, f"{root}/gold_booking", ["booking_id"])
-    return loads.read_versioned(spark, f"{root}/gold_booking")
+    wh = Warehouse(spark, raw_dir, new_run_dir(spark, "gold-booking"))
+    loads.load_replace(gold.check_in_quarantine(v.check_ins), wh.quarantine_path("silver_check_in"))
+    wh.merge_gold_booking(v.gold_booking, incremental=False)
+    return wh.read("gold_booking")
 
 
 def gold_booking_one_row(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -151,9 +150,9 @@ def gold_booking_one_row(spark: SparkSession, raw_dir: str) -> DataFrame:
         v.payments,
         first_flight,
     )
-    path = f"{new_run_dir(spark, 'gold-booking-one-row')}/gold_booking"
-    loads.load_upsert(spark, facts, path, ["booking_id"])
-    return loads.read_versioned(spark, path)
+    wh = Warehouse(spark, raw_dir, new_run_dir(spark, "gold-booking-one-row"))
+    wh.merge_gold_booking(facts, incremental=False)
+    return wh.read("gold_booking")
 
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
