@@ -37,16 +37,6 @@ def payload_of(wrapped_parse: Column) -> Column:
     return F.try_variant_get(wrapped_parse, "$.k", "variant")
 
 
-def json_kind(text: Column | str) -> Column:
-    """Variant type name of a JSON text (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``...); NULL if invalid."""
-    return F.schema_of_variant(F.try_parse_json(_col(text)))
-
-
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one complete JSON object."""
-    return is_complete_json(text) & json_kind(text).startswith("OBJECT")
-
-
 def _path(name: str) -> str:
     escaped = name.replace("\\", "\\\\").replace('"', '\\"')
     return f'$["{escaped}"]'

@@ -129,13 +129,6 @@ def filter_high_water(source: DataFrame, target: DataFrame | None, column: str)
     return source.where(mark.isNull() | (F.col(column) > mark))
 
 
-def load_incremental(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str], column: str) -> int:
-    """Merge into the table at ``path`` only the source rows strictly later than the table's greatest
-    ``column`` (every row when the table is empty). A rerun without newer rows writes the same table."""
-    fresh = filter_high_water(source, read_versioned(spark, path), column)
-    return load_upsert(spark, fresh, path, keys)
-
-
 def merge_into_partitions(
     spark: SparkSession,
     source: DataFrame,

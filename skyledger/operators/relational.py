@@ -40,5 +40,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def count_nonnull_distinct(*cols: str) -> Column:
-    return F.count_distinct(*[F.col(c) for c in cols])
+def require_fields(df: DataFrame, all_of: Sequence[str], any_of: Sequence[str] = ()) -> DataFrame:
+    """Rows where every column of ``all_of`` is non-NULL and, when ``any_of`` is given, at least one of
+    its columns is. Empty strings count as present."""
+    cond = F.lit(True)
+    for c in all_of:
+        cond = cond & F.col(c).isNotNull()
+    if any_of:
+        alternatives = F.lit(False)
+        for c in any_of:
+            alternatives = alternatives | F.col(c).isNotNull()
+        cond = cond & alternatives
+    return df.where(cond)

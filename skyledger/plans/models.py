@@ -58,7 +58,7 @@ def checkin_features(bookings_detail: DataFrame, priced: DataFrame, departures:
     ).fillna(0.0, subset=["lead_days"])
 
 
-def _score(model_input: DataFrame, train: DataFrame, score: DataFrame, categorical, numeric, keys) -> DataFrame:
+def _score(train: DataFrame, score: DataFrame, categorical: list[str], numeric: list[str], keys: list[str]) -> DataFrame:
     model = _classifier(categorical, numeric, "label").fit(train)
     out = model.transform(score)
     return out.select(*keys, vector_to_array("probability").getItem(1).alias("probability"))
@@ -69,7 +69,7 @@ def checkin_propensity(features: DataFrame, as_of: Column) -> DataFrame:
     cats, nums = ["route", "currency", "weekday"], ["hour", "lead_days", "passengers", "log_price"]
     train = features.where(F.col("departure") < as_of)
     open_rows = features.where(F.col("departure") >= as_of)
-    scored = _score(features, train, open_rows, cats, nums, ["booking_id", "flight_id", "departure"])
+    scored = _score(train, open_rows, cats, nums, ["booking_id", "flight_id", "departure"])
     return scored.withColumnRenamed("probability", "checkin_probability")
 
 
@@ -100,7 +100,7 @@ def delay_risk(features: DataFrame, as_of: Column) -> DataFrame:
     cats, nums = ["route", "origin", "airline", "weekday"], ["hour"]
     train = features.where(F.col("label").isNotNull())
     upcoming = features.where(F.col("departure") >= as_of)
-    scored = _score(features, train, upcoming, cats, nums, ["flight_id", "departure", "route", "airline"])
+    scored = _score(train, upcoming, cats, nums, ["flight_id", "departure", "route", "airline"])
     return scored.withColumnRenamed("probability", "delay_probability")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
 from skyledger.functions.json import is_complete_json, json_scalar_text, parse_wrapped, payload_of
+from skyledger.operators.relational import require_fields
 
 SILVER_PAYMENTS_COLUMNS = ["payment_id", "booking_id", "payment_date", "currency", "transaction_type", "amount"]
 SILVER_RATES_COLUMNS = ["change_date", "currency_type", "coin_value"]
@@ -39,9 +40,7 @@ RATE_COLUMNS = [("USD", "ILS_to_USD"), ("EUR", "ILS_to_EUR")]
 def _payments_candidates(raw: DataFrame) -> DataFrame:
     """Rows with an id and a payload, with the payload parsed once (inside a wrapper object that also
     proves nothing follows the JSON value)."""
-    return raw.where(F.col("payment_id").isNotNull() & F.col("payment_data").isNotNull()).withColumn(
-        "_wrapped", parse_wrapped("payment_data")
-    )
+    return require_fields(raw, ["payment_id", "payment_data"]).withColumn("_wrapped", parse_wrapped("payment_data"))
 
 
 def silver_payments(raw: DataFrame, id_width: int = 5, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -84,7 +83,7 @@ def silver_coin_change(raw: DataFrame) -> DataFrame:
     published twice keep both rows."""
     pairs = F.array(*[F.struct(F.lit(code).alias("currency_type"), F.col(col).alias("rate")) for code, col in RATE_COLUMNS])
     return (
-        raw.where(F.col("date_used").isNotNull())
+        require_fields(raw, ["date_used"])
         .select(C.day_to_midnight("date_used").alias("change_date"), F.inline(pairs))
         .where(F.col("rate").isNotNull())
         .select("change_date", "currency_type", C.invert_rate("rate").alias("coin_value"))
@@ -97,10 +96,7 @@ def silver_check_in(raw: DataFrame) -> DataFrame:
     """Check-ins keyed by flight; the day and clock text become one timestamp. The booking id stays
     text, so ``0042`` and ``42`` remain distinct here."""
     required = ["flight_number", "departure_date", "check_in_date", "check_in_time"]
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    return raw.where(cond).select(
+    return require_fields(raw, required).select(
         C.flight_key("flight_number", C.trim_ws("departure_date")).alias("flight_id"),
         F.col("id").alias("booking_id"),
         C.clock_timestamp("check_in_date", "check_in_time").alias("check_in_date"),
@@ -113,10 +109,7 @@ def silver_updates(raw: DataFrame) -> DataFrame:
     """Status events keyed by flight, with cleaned status text and millisecond times. Events without a
     new departure time are dropped whatever their status."""
     required = ["flight_number", "departure_date", "new_departure_date", "update_time"]
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    return raw.where(cond).select(
+    return require_fields(raw, required).select(
         C.flight_key("flight_number", C.trim_ws("departure_date")).alias("flight_id"),
         C.upper_label("status").alias("status"),
         C.iso_timestamp("new_departure_date").alias("new_departure_date"),
@@ -126,15 +119,6 @@ def silver_updates(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------------- bookings
 
-def booking_currency(payments: DataFrame) -> DataFrame:
-    """One currency per booking: the smallest non-NULL currency text among its payments."""
-    return (
-        payments.where(F.col("booking_id").isNotNull() & F.col("currency").isNotNull())
-        .groupBy("booking_id")
-        .agg(F.min("currency").alias("currency_type"))
-    )
-
-
 def payment_summary(payments: DataFrame) -> DataFrame:
     """Per booking number (``booking_key``, bigint): the paid currency (smallest non-NULL text) and
     the number of payment rows. One aggregation serves both the silver and the gold bookings."""
@@ -147,7 +131,7 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 
 def bookings_in_shape(raw: DataFrame) -> DataFrame:
     """Raw booking rows the silver load keeps: flight number and a departure day in an accepted shape."""
-    return raw.where(F.col("F_N").isNotNull() & F.col("D_D").isNotNull() & C.booking_day_shape_ok("D_D"))
+    return require_fields(raw, ["F_N", "D_D"]).where(C.booking_day_shape_ok("D_D"))
 
 
 def clean_bookings(raw: DataFrame, legacy_key: bool = False) -> DataFrame:
@@ -191,7 +175,7 @@ def silver_flight_schedule(raw: DataFrame) -> DataFrame:
     departure = C.schedule_departure("departuredate", "departuretime")
     code = C.normalize_code("flightnumber")
     return (
-        raw.where(F.col("flightnumber").isNotNull() & F.col("departuredate").isNotNull())
+        require_fields(raw, ["flightnumber", "departuredate"])
         .select(
             C.flight_key(code, C.day_text_of(departure)).alias("flight_id"),
             code.alias("flight_number"),
@@ -211,7 +195,7 @@ def flight_operations(raw: DataFrame) -> DataFrame:
     the aircraft's seat count for load-factor reports."""
     day = C.timestamp_text_to_day(C.first_non_blank("departure", "date"))
     code = C.normalize_code("number")
-    return raw.where(F.col("number").isNotNull() & (F.col("departure").isNotNull() | F.col("date").isNotNull())).select(
+    return require_fields(raw, ["number"], any_of=["departure", "date"]).select(
         C.flight_key(code, day).alias("flight_id"),
         code.alias("flight_number"),
         C.day_to_midnight(day).alias("departure_timestamp"),
