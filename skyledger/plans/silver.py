@@ -37,20 +37,26 @@ RATE_COLUMNS = [("USD", "ILS_to_USD"), ("EUR", "ILS_to_EUR")]
 
 # ---------------------------------------------------------------------------------------------- payments
 
-def _payments_candidates(raw: DataFrame) -> DataFrame:
+def payment_candidates(raw: DataFrame) -> DataFrame:
     """Rows with an id and a payload, with the payload parsed once (inside a wrapper object that also
-    proves nothing follows the JSON value)."""
+    proves nothing follows the JSON value). Both ``silver_payments`` and ``payments_quarantine`` can
+    start from these rows, so a load that writes both parses each payload once."""
     return require_fields(raw, ["payment_id", "payment_data"]).withColumn("_wrapped", parse_wrapped("payment_data"))
 
 
+def _candidates(df: DataFrame) -> DataFrame:
+    return df if "_wrapped" in df.columns else payment_candidates(df)
+
+
 def silver_payments(raw: DataFrame, id_width: int = 5, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed payments: the booking number is the last ``id_width`` characters of the payment id, the
     time is rounded to milliseconds and the JSON payload gives currency, transaction type and amount.
     Rows whose payload is not valid JSON are left out (see ``payments_quarantine``). ``carry`` names raw
-    columns (such as ``batch``) to keep after the silver columns."""
+    columns (such as ``batch``) to keep after the silver columns. ``raw`` may also be the output of
+    ``payment_candidates``."""
     parsed = payload_of(F.col("_wrapped"))
     return (
-        _payments_candidates(raw)
+        _candidates(raw)
         .where(is_complete_json("payment_data", F.col("_wrapped")))
         .select(
             F.col("payment_id"),
@@ -67,7 +73,7 @@ def silver_payments(raw: DataFrame, id_width: int = 5, carry: tuple[str, ...] =
 def payments_quarantine(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw payment rows held back from silver because their payload is not valid JSON."""
     return (
-        _payments_candidates(raw)
+        _candidates(raw)
         .where(~is_complete_json("payment_data", F.col("_wrapped")))
         .select(
             "payment_id", "payment_date", "payment_data", F.lit("malformed_json").alias("reason"),

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +93,14 @@ class Warehouse:
         """Append the payments of batches not loaded yet; malformed payloads are quarantined."""
         raw = self.raw.payments if raw is None else raw
         fresh = loads.unloaded_batches(self.spark, raw, self.path("silver_payments"))
-        loads.write_batches(silver.payments_quarantine(fresh, carry=("batch",)), self.quarantine_path("silver_payments"))
-        loads.write_batches(silver.silver_payments(fresh, carry=("batch",)), self.path("silver_payments"))
+        # Both outputs start from the same parsed rows; keep them (memory, spilling to disk) for the two
+        # writes so every payload is parsed once.
+        parsed = silver.payment_candidates(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            loads.write_batches(silver.payments_quarantine(parsed, carry=("batch",)), self.quarantine_path("silver_payments"))
+            loads.write_batches(silver.silver_payments(parsed, carry=("batch",)), self.path("silver_payments"))
+        finally:
+            parsed.unpersist()
 
     def load_streamed_silver(self, name: str) -> None:
         """Append rows of raw files not loaded before, through an ``availableNow`` checkpointed stream."""
