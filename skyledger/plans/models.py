@@ -15,9 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.context import checkpoint_root
 from skyledger.functions import cleaning as C
 
 
+def category(c: Column | str) -> Column:
+    """A categorical feature value; NULL and blank text become ``(none)`` (encoders reject empty names)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(col.isNull() | (F.trim(col) == ""), F.lit("(none)")).otherwise(col)
+
+
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(
@@ -26,7 +33,7 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features", handleInvalid="keep"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=25, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
@@ -47,8 +54,8 @@ def checkin_features(bookings_detail: DataFrame, priced: DataFrame, departures:
         "booking_id",
         "flight_id",
         "departure",
-        F.coalesce("route", F.lit("")).alias("route"),
-        F.coalesce("currency_type", F.lit("NONE")).alias("currency"),
+        category("route").alias("route"),
+        category("currency_type").alias("currency"),
         F.dayofweek("departure").cast("string").alias("weekday"),
         F.hour("departure").cast("double").alias("hour"),
         C.whole_units_between("DAY", "booking_date", "departure").cast("double").alias("lead_days"),
@@ -58,6 +65,14 @@ def checkin_features(bookings_detail: DataFrame, priced: DataFrame, departures:
     ).fillna(0.0, subset=["lead_days"])
 
 
+def materialise(features: DataFrame) -> DataFrame:
+    """Features written once to the shared checkpoint folder: model fitting makes many passes over its
+    input (index, encode, one aggregation per optimiser iteration) and must not replan the whole
+    feature pipeline from the raw feeds for each."""
+    checkpoint_root(features.sparkSession)
+    return features.checkpoint()
+
+
 def _score(train: DataFrame, score: DataFrame, categorical: list[str], numeric: list[str], keys: list[str]) -> DataFrame:
     model = _classifier(categorical, numeric, "label").fit(train)
     out = model.transform(score)
@@ -67,6 +82,7 @@ def _score(train: DataFrame, score: DataFrame, categorical: list[str], numeric:
 def checkin_propensity(features: DataFrame, as_of: Column) -> DataFrame:
     """Train on bookings whose flight departed before ``as_of``; score bookings on later flights."""
     cats, nums = ["route", "currency", "weekday"], ["hour", "lead_days", "passengers", "log_price"]
+    features = materialise(features)
     train = features.where(F.col("departure") < as_of)
     open_rows = features.where(F.col("departure") >= as_of)
     scored = _score(train, open_rows, cats, nums, ["booking_id", "flight_id", "departure"])
@@ -86,9 +102,9 @@ def delay_features(schedule: DataFrame, delays: DataFrame, threshold_minutes: in
     return labelled.select(
         "flight_id",
         "departure",
-        "route",
-        "origin",
-        "airline",
+        category("route").alias("route"),
+        category("origin").alias("origin"),
+        category("airline").alias("airline"),
         F.dayofweek("departure").cast("string").alias("weekday"),
         F.hour("departure").cast("double").alias("hour"),
         F.when(F.col("delay_minutes").isNotNull(), (F.col("delay_minutes") > threshold_minutes).cast("double")).alias("label"),
@@ -98,6 +114,7 @@ def delay_features(schedule: DataFrame, delays: DataFrame, threshold_minutes: in
 def delay_risk(features: DataFrame, as_of: Column) -> DataFrame:
     """Train on flights with a status update; score flights departing at or after ``as_of``."""
     cats, nums = ["route", "origin", "airline", "weekday"], ["hour"]
+    features = materialise(features)
     train = features.where(F.col("label").isNotNull())
     upcoming = features.where(F.col("departure") >= as_of)
     scored = _score(train, upcoming, cats, nums, ["flight_id", "departure", "route", "airline"])
