@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver and gold tables and the reports built on them.
+"""DuckDB SQL for the silver and gold tables and the reports built on them.
 
 Each statement reads the raw feeds registered as views under their own names (``raw_payments``,
 ``raw_flight_booking``...) and states independently of the Spark code what a job returns. The silver

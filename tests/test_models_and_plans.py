@@ -1,4 +1,4 @@
-"""Models judged on held-out data, and physical plans checked for the properties that matter at scale:
+"""Models scored on held-out data, and physical plans checked for the properties that matter at scale:
 no Python evaluation, no Cartesian products, broadcast rate tables, filters and columns pushed to scans."""
 
 from __future__ import annotations

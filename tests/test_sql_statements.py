@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL, on the small and the odd data."""
+"""Every job with a DuckDB statement returns the same rows as the statement, on the small and the odd data."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(statements()))
-def test_job_matches_reference_sql(spark, request, folder_fixture, name):
+def test_job_matches_sql_statement(spark, request, folder_fixture, name):
     folder = request.getfixturevalue(folder_fixture)
     got = spark_rows(job_for(name)(spark, folder))
     want = duck_rows(statements()[name], folder, RAW_TABLES)
