@@ -23,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.relational import bounded_broadcast
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -49,10 +51,14 @@ def loaded_batches(spark: SparkSession, path: str) -> DataFrame:
     return existing.select(F.col("batch").cast("string").alias("batch")).distinct()
 
 
+# Most batch folders a batch list may hold and still be broadcast (monthly batches over centuries).
+MAX_BATCHES = 100_000
+
+
 def unloaded_batches(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Rows of ``df`` whose ``batch`` is not yet in the batch-partitioned table at ``path``. The batch
-    list is bounded by the number of batch folders, so it is broadcast."""
-    return df.join(F.broadcast(loaded_batches(spark, path)), "batch", "left_anti")
+    list has one row per batch folder; it is broadcast after checking that bound."""
+    return df.join(bounded_broadcast(loaded_batches(spark, path), MAX_BATCHES), "batch", "left_anti")
 
 
 def write_batches(df: DataFrame, path: str) -> None:

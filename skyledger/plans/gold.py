@@ -55,14 +55,16 @@ def gold_flights(schedule: DataFrame, flights: DataFrame, updates: DataFrame) ->
 
 def check_in_pairs(check_ins: DataFrame) -> DataFrame:
     """Distinct (id text, check-in time) pairs with ``booking_key``, the id read as an integer. Ids that
-    are not integers get a NULL key and so match no booking. Rows are hash-partitioned by the key
-    before the distinct, so the distinct and the later join by booking number share one shuffle."""
+    are not integers can match no booking and are left out here (``check_in_quarantine`` keeps them),
+    so they never pile up in one partition. Rows are hash-partitioned by the key before the distinct,
+    so the distinct and the later join by booking number share one shuffle."""
     return (
         check_ins.select(
             C.integer_text(C.trim_ws("booking_id")).alias("booking_key"),
             F.col("booking_id").alias("check_in_id"),
             "check_in_date",
         )
+        .where(F.col("booking_key").isNotNull())
         .repartition("booking_key")
         .distinct()
     )
