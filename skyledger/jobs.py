@@ -378,6 +378,12 @@ def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rates.payment_method_mix(_views(spark, raw_dir).payments)
 
 
+def route_load_factor_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly seats offered, passengers booked and load factor per route."""
+    v = _views(spark, raw_dir)
+    return flights.route_load_factor_trend(v.raw.flights, v.bookings)
+
+
 def stale_status_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Flights past their scheduled departure whose latest status is neither DEPARTED nor CANCELLED."""
     v = _views(spark, raw_dir)

@@ -194,3 +194,28 @@ def stale_status_flights(departures: DataFrame, updates: DataFrame, as_of: Colum
         .where(~F.coalesce(F.col("status").isin(*FINAL_STATUSES), F.lit(False)))
         .select("flight_id", F.col("departure").alias("scheduled"), "status", "update_time")
     )
+
+
+def route_load_factor_trend(raw_flights: DataFrame, bookings_detail: DataFrame) -> DataFrame:
+    """Per route and departure week (Monday start): seats offered (summed aircraft capacity of the
+    week's flights with operating figures), passengers booked on those flights, and their ratio. Both
+    sides are aggregated per flight before they meet, so no booking row is joined."""
+    ops = S.flight_operations(raw_flights).where(F.col("flight_id").isNotNull())
+    per_flight = ops.groupBy("flight_id").agg(
+        F.max("capacity").alias("capacity"),
+        F.min("flight_number").alias("flight_number"),
+        F.min("departure_timestamp").alias("departure"),
+    )
+    booked = S.booked_seats(bookings_detail)
+    week = F.date_trunc("week", F.col("departure")).cast("date")
+    return (
+        per_flight.join(booked, "flight_id", "left")
+        .where(F.col("departure").isNotNull())
+        .groupBy("flight_number", week.alias("week"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.sum("capacity").cast("bigint").alias("seats"),
+            F.sum(F.coalesce(F.col("booked"), F.lit(0))).cast("bigint").alias("booked"),
+        )
+        .withColumn("load_factor", F.when(F.col("seats") > 0, F.col("booked") / F.col("seats")).cast("double"))
+    )

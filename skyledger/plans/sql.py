@@ -283,6 +283,21 @@ JOIN (
 """
 
 REPORTS = {
+    "route_load_factor_trend": f"""
+        SELECT flight_number, CAST(date_trunc('week', departure) AS DATE) AS week, count(*) AS flights,
+               CAST(sum(capacity) AS BIGINT) AS seats, CAST(sum(coalesce(booked, 0)) AS BIGINT) AS booked,
+               CASE WHEN sum(capacity) > 0 THEN sum(coalesce(booked, 0)) / sum(capacity) END AS load_factor
+        FROM (
+            SELECT o.flight_id, max(o.capacity) AS capacity, min(o.flight_number) AS flight_number,
+                   min(o.departure) AS departure, any_value(b.booked) AS booked
+            FROM (SELECT {_key("number", _FLIGHT_DAY)} AS flight_id, {_code("number")} AS flight_number,
+                         {_int("total_seats")} AS capacity, CAST(CAST({_FLIGHT_DAY} AS DATE) AS TIMESTAMP) AS departure
+                  FROM raw_flights WHERE number IS NOT NULL AND (departure IS NOT NULL OR date IS NOT NULL)) o
+            LEFT JOIN (SELECT flight_id, sum(passenger_count) AS booked FROM silver_flight_booking
+                       WHERE flight_id IS NOT NULL GROUP BY flight_id) b ON o.flight_id = b.flight_id
+            WHERE o.flight_id IS NOT NULL GROUP BY o.flight_id)
+        WHERE departure IS NOT NULL
+        GROUP BY 1, 2""",
     "payment_method_mix": """
         SELECT month, transaction_type, payments, amount, payments / sum(payments) OVER (PARTITION BY month) AS share
         FROM (SELECT strftime(payment_date, '%Y-%m') AS month, transaction_type, count(*) AS payments,
