@@ -164,30 +164,37 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------- gold reports
 
 def booking_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Any ten gold booking rows, for a quick look at the table."""
     return reports.booking_preview(_views(spark, raw_dir).gold_booking)
 
 
 def revenue_by_destination(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shekel revenue per scheduled destination over gold bookings, highest first, NULL destination kept."""
     return reports.revenue_by_destination(_views(spark, raw_dir).gold_booking)
 
 
 def revenue_known_destinations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per destination without unknown destinations or revenues, for charting."""
     return reports.revenue_known_destinations(_views(spark, raw_dir).gold_booking)
 
 
 def avg_price_ils(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Average gold booking price in shekels, two places."""
     return reports.avg_price_ils(_views(spark, raw_dir).gold_booking)
 
 
 def avg_days_before_trip(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Average days from booking to check-in over gold bookings that checked in."""
     return reports.avg_days_before_trip(_views(spark, raw_dir).gold_booking)
 
 
 def payment_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Number of gold booking rows per payment count, zero included, ascending."""
     return reports.payment_distribution(_views(spark, raw_dir).gold_booking)
 
 
 def gold_booking_fanout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings held on several gold rows, with the input row counts that cause the fan-out."""
     v = _views(spark, raw_dir)
     return quality.gold_booking_fanout(v.gold_booking, v.bookings, v.check_ins, v.rates, v.gold_flights)
 
@@ -195,72 +202,87 @@ def gold_booking_fanout(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -------------------------------------------------------------------------------- booking reports
 
 def revenue_by_airline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings, passengers and shekel revenue per airline of the booked, scheduled flight."""
     v = _views(spark, raw_dir)
     return reports.revenue_by_airline(_priced(v), v.schedule)
 
 
 def revenue_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings, passengers and shekel revenue per booking month, each booking row once."""
     return reports.revenue_by_month(_priced(_views(spark, raw_dir)))
 
 
 def revenue_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings, passengers, shekel revenue and average converted price per cleaned flight number."""
     return reports.revenue_by_route(_priced(_views(spark, raw_dir)))
 
 
 def top_destinations_by_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten booking destinations with most passengers, ranked."""
     return reports.top_destinations_by_passengers(_views(spark, raw_dir).bookings)
 
 
 def busiest_departure_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The twenty departure days with most booked passengers, ranked."""
     return reports.busiest_departure_days(_views(spark, raw_dir).bookings_detail)
 
 
 def booking_lead_time_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings per bucket of days from booking to the flight's earliest scheduled departure."""
     v = _views(spark, raw_dir)
     return reports.booking_lead_time_histogram(v.bookings, v.scheduled_departure)
 
 
 def checkin_hour_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Check-ins per whole hour before the flight's earliest scheduled departure."""
     v = _views(spark, raw_dir)
     return reports.checkin_hour_histogram(v.check_ins, v.scheduled_departure)
 
 
 def destination_monthly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Passengers per destination and departure month with the previous month's figure."""
     return reports.destination_monthly_trend(_views(spark, raw_dir).bookings_detail)
 
 
 def rolling_7day_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily shekel revenue per destination with a trailing seven-day total."""
     return reports.rolling_7day_revenue(_priced(_views(spark, raw_dir)))
 
 
 def cancelled_flight_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings, passengers and revenue on flights ever reported cancelled."""
     v = _views(spark, raw_dir)
     return reports.cancelled_flight_revenue(_priced(v), v.updates)
 
 
 def booking_rate_asof(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each booking converted at the latest usable rate on or before its booking day."""
     v = _views(spark, raw_dir)
     return reports.booking_rate_asof(pricing.with_asof_price(v.bookings, v.rates))
 
 
 def foreign_revenue_exposure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Foreign-currency booked totals per month and currency, with their shekel value."""
     v = _views(spark, raw_dir)
     return reports.foreign_revenue_exposure(pricing.with_asof_price(v.bookings, v.rates))
 
 
 def price_outliers_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings whose per-passenger price is over three standard deviations from the route mean."""
     from skyledger.plans.routes import price_outliers_by_route as outliers
 
     return outliers(_priced(_views(spark, raw_dir)))
 
 
 def approx_price_quantiles_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile per-passenger price per route."""
     from skyledger.plans.routes import approx_price_quantiles_by_route as quantiles
 
     return quantiles(_priced(_views(spark, raw_dir)))
 
 
 def approx_heavy_routes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Routes carrying at least one percent of all bookings, with their counts."""
     from skyledger.plans.routes import heavy_routes
 
     return heavy_routes(_views(spark, raw_dir).bookings_detail)
@@ -269,84 +291,102 @@ def approx_heavy_routes(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------- customers
 
 def top_users_by_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The hundred customers with the greatest shekel spend, ranked."""
     return customers.top_users_by_spend(_priced(_views(spark, raw_dir)))
 
 
 def user_booking_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One profile row per customer: bookings, passengers, spend, first/last booking, favourite destination."""
     return customers.user_booking_summary(_priced(_views(spark, raw_dir)))
 
 
 def user_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly first-booking cohorts and the share booking again k months later."""
     return customers.user_cohort_retention(_views(spark, raw_dir).bookings)
 
 
 def repeat_route_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers with at least three distinct flights on one route."""
     return customers.repeat_route_customers(_views(spark, raw_dir).bookings_detail)
 
 
 def approx_distinct_users_by_destination(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct customers per booking destination (mergeable sketches)."""
     return customers.approx_distinct_users_by_destination(_views(spark, raw_dir).bookings)
 
 
 def stratified_booking_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of silver bookings, every destination at the same rate."""
     return customers.stratified_booking_sample(_views(spark, raw_dir).bookings)
 
 
 # ------------------------------------------------------------------------------------------- flights
 
 def flight_fuel_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Largest fuel cost (litres times price per litre) per flight with operating figures."""
     return flights.flight_fuel_cost(_views(spark, raw_dir).flights)
 
 
 def flight_load_factor(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Booked passengers against aircraft capacity per flight with operating figures."""
     v = _views(spark, raw_dir)
     return flights.flight_load_factor(v.raw.flights, v.bookings)
 
 
 def overbooked_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Flights with more booked passengers than seats."""
     v = _views(spark, raw_dir)
     return flights.overbooked_flights(flights.flight_load_factor(v.raw.flights, v.bookings))
 
 
 def flight_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shekel booking revenue minus fuel cost per scheduled flight."""
     v = _views(spark, raw_dir)
     return flights.flight_margin(v.schedule, _priced(v), flights.flight_fuel_cost(v.flights))
 
 
 def flight_delay_minutes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Announced delay of each scheduled flight from its latest status update."""
     v = _views(spark, raw_dir)
     return flights.flight_delay_minutes(v.scheduled_departure, v.updates)
 
 
 def on_time_rate_by_airline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each airline's updated flights delayed by at most fifteen minutes."""
     v = _views(spark, raw_dir)
     return flights.on_time_rate_by_airline(flights.flight_delay_minutes(v.scheduled_departure, v.updates), v.schedule)
 
 
 def checkin_rate_per_flight(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each scheduled flight's bookings that checked in."""
     v = _views(spark, raw_dir)
     return flights.checkin_rate_per_flight(v.schedule, v.bookings, v.check_ins)
 
 
 def no_show_bookings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings on flights departed before the latest booking time that never checked in."""
     v = _views(spark, raw_dir)
     return flights.no_show_bookings(v.bookings, v.scheduled_departure, v.check_ins)
 
 
 def status_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ordered status history of every flight that received updates."""
     return flights.status_timeline(_views(spark, raw_dir).updates)
 
 
 def flights_missing_operations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Scheduled flights without an operating-figures row."""
     v = _views(spark, raw_dir)
     return flights.flights_missing_operations(v.schedule, v.flights)
 
 
 def schedule_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Flights whose cleaned schedule still holds several differing rows."""
     return flights.schedule_conflicts(_views(spark, raw_dir).schedule)
 
 
 def schedule_destination_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Schedule rows with an unknown destination filled from the flight's bookings."""
     v = _views(spark, raw_dir)
     return flights.schedule_destination_backfill(v.schedule, v.bookings)
 
@@ -362,14 +402,17 @@ def airport_reachability(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------- rates
 
 def daily_rate_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Day-over-day change of the shekel value of each currency."""
     return rates.daily_rate_changes(_views(spark, raw_dir).rates)
 
 
 def rate_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days on which a currency has no usable exchange rate."""
     return rates.rate_gaps(_views(spark, raw_dir).rates)
 
 
 def currency_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments, refunds and amounts per month and cleaned currency."""
     return rates.currency_mix_by_month(_views(spark, raw_dir).payments)
 
 
@@ -393,50 +436,60 @@ def stale_status_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------- quality
 
 def flight_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per feed, rows whose flight key matches no scheduled flight."""
     v = _views(spark, raw_dir)
     feeds = {"bookings": v.bookings, "check_ins": v.check_ins, "updates": v.updates, "flights": v.flights}
     return quality.flight_key_orphans(v.schedule, feeds)
 
 
 def bookings_without_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Booking numbers with no payment at all, with their row count and price total."""
     v = _views(spark, raw_dir)
     return quality.bookings_without_payment(v.bookings, v.payments)
 
 
 def payments_without_booking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments whose booking number matches no cleaned booking."""
     v = _views(spark, raw_dir)
     return quality.payments_without_booking(v.payments, v.bookings)
 
 
 def check_ins_without_booking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Check-ins whose booking number matches no cleaned booking."""
     v = _views(spark, raw_dir)
     return quality.check_ins_without_booking(v.check_ins, v.bookings)
 
 
 def foreign_bookings_missing_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Foreign-currency bookings whose booking day has no usable rate, per currency and problem."""
     v = _views(spark, raw_dir)
     return quality.foreign_bookings_missing_rate(v.bookings, v.rates)
 
 
 def booking_id_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Booking numbers sent more than once, with how many versions and prices the copies hold."""
     return quality.booking_id_conflicts(_views(spark, raw_dir).bookings)
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Amount paid per booking against its latest booked price, with a status."""
     v = _views(spark, raw_dir)
     return quality.payment_reconciliation(v.bookings, v.payments)
 
 
 def latest_check_in_per_booking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The latest check-in of each integer booking number, with its check-in count."""
     return quality.latest_check_in_per_booking(_views(spark, raw_dir).check_ins)
 
 
 def deduplicate_bookings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The latest version of each booking, cleaned as silver bookings."""
     v = _views(spark, raw_dir)
     return quality.deduplicate_bookings(v.raw.bookings, v.payments)
 
 
 def raw_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total and dropped rows per raw feed under the silver required-field rules."""
     raw = RawFeeds(spark, raw_dir)
     names = [
         "raw_flight_booking", "raw_payments", "raw_coin_change", "raw_flight_schedule", "raw_flights",
@@ -446,11 +499,13 @@ def raw_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def scan_bronze_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row counts per batch of the two batch-partitioned feeds."""
     raw = RawFeeds(spark, raw_dir)
     return quality.scan_bronze_batches(raw.bookings, raw.payments)
 
 
 def late_arrivals_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How late each feed's kept rows land after the event they record."""
     raw = RawFeeds(spark, raw_dir)
     return quality.late_arrivals_report(raw.bookings, raw.check_ins, raw.updates)
 
