@@ -82,3 +82,12 @@ def test_partition_scoped_merge(spark, scratch_dir):
 
 def glob_files(folder):
     return [(f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder) if f.endswith(".parquet")]
+
+
+def test_replace_and_append(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "r")
+    loads.load_append(spark.createDataFrame([(1,)], "k int"), path)
+    loads.load_append(spark.createDataFrame([(2,)], "k int"), path)
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2]
+    loads.load_replace(spark.createDataFrame([(3,)], "k int"), path)
+    assert [r.k for r in spark.read.parquet(path).collect()] == [3]
