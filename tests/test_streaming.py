@@ -106,3 +106,19 @@ def test_streaming_latest_status_equal_batch(spark, small_dir):
     updates = silver.silver_updates(spark.read.parquet(f"{small_dir}/raw_updates.parquet"))
     want = {r.flight_id: (r.update_time, r.status) for r in latest_status(updates).collect()}
     assert got == want
+
+
+def test_stateful_counts_survive_a_restart(spark, small_dir, scratch_dir):
+    from skyledger.streaming import state
+
+    out, cp = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "cp")
+
+    def run():
+        source = silver.silver_check_in(stream_parquet(spark, f"{small_dir}/raw_check_in.parquet"))
+        state.upsert_state_stream(state.checkin_pair_state(source), out, cp).awaitTermination()
+        return spark_rows(state.checkin_counts(state.latest_state(spark, out, ["flight_id", "booking_id"])))
+
+    first = run()
+    batches = sorted(os.listdir(out))
+    assert run() == first
+    assert sorted(os.listdir(out)) == batches
