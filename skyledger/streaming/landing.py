@@ -72,12 +72,14 @@ def utc_now_text() -> Column:
     return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
-def kept_messages(messages: DataFrame) -> DataFrame:
-    """Messages the landing job keeps, stamped with the UTC landing time."""
+def kept_messages(messages: DataFrame, now: Column | None = None) -> DataFrame:
+    """Messages the landing job keeps, stamped with the landing time: ``now`` (text) when given, for
+    reproducible runs, otherwise the current UTC time of the micro-batch."""
+    stamp = utc_now_text() if now is None else now
     return (
         classify_messages(messages)
         .where(F.col("reason").isNull())
-        .select("topic", "partition", "offset", "payload_json", utc_now_text().alias("ingestion_timestamp"))
+        .select("topic", "partition", "offset", "payload_json", stamp.alias("ingestion_timestamp"))
     )
 
 
@@ -87,11 +89,18 @@ def refused_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def land_topics(messages: DataFrame, landed_dir: str, rejects_dir: str, checkpoint_dir: str, available_now: bool = True) -> list[StreamingQuery]:
+def land_topics(
+    messages: DataFrame,
+    landed_dir: str,
+    rejects_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    now: Column | None = None,
+) -> list[StreamingQuery]:
     """Start the landing streams: kept messages partitioned by topic, refusals with their reason."""
     queries = []
     for df, path, name, part in (
-        (kept_messages(messages), landed_dir, "landed", ["topic"]),
+        (kept_messages(messages, now), landed_dir, "landed", ["topic"]),
         (refused_messages(messages), rejects_dir, "refused", ["topic"]),
     ):
         writer = (

@@ -55,13 +55,14 @@ def test_landing_caps_files_rejects_and_resumes(spark, topic_dir, scratch_dir):
 
     def run():
         source = stream_parquet(spark, os.path.join(topic_dir, "topic_messages.parquet"))
-        for q in landing.land_topics(source, f"{out}/landed", f"{out}/refused", f"{out}/_checkpoints"):
+        now = F.lit("2026-01-01 00:00:00.000000")
+        for q in landing.land_topics(source, f"{out}/landed", f"{out}/refused", f"{out}/_checkpoints", now=now):
             q.awaitTermination()
 
     run()
     landed = spark.read.parquet(f"{out}/landed")
     assert landed.count() == 4002
-    assert landed.where(F.col("ingestion_timestamp").isNull()).count() == 0
+    assert {r[0] for r in landed.select("ingestion_timestamp").distinct().collect()} == {"2026-01-01 00:00:00.000000"}
     assert {r.topic for r in landed.select("topic").distinct().collect()} == {"checkin-events", "status-updates"}
     for f in glob.glob(f"{out}/landed/**/*.parquet", recursive=True):
         assert pq.ParquetFile(f).metadata.num_rows <= landing.MAX_ROWS_PER_FILE
