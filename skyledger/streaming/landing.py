@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.json import is_complete_json, json_string_field
+from skyledger.functions.json import is_complete_json, json_string_field, parse_wrapped, payload_of
 
 # Topics the landing job keeps; anything else is refused as untracked.
 CHECK_IN_TOPIC = "checkin-events"
@@ -41,29 +41,35 @@ def read_topics(spark: SparkSession, bootstrap_servers: str, topics=TRACKED_TOPI
     return reader.load().select("topic", "partition", "offset", "timestamp", "value")
 
 
-def refusal_reason(topic: Column, value: Column) -> Column:
+def refusal_reason(topic: Column, value: Column, wrapped_parse: Column | None = None) -> Column:
     """Why a message is refused, checked in order; NULL when it is kept. A kept value is valid UTF-8
-    text holding exactly one JSON object (strict quoting, nothing after the closing brace)."""
+    text holding exactly one JSON object (strict quoting, nothing after the closing brace).
+    ``wrapped_parse`` may pass an already computed ``parse_wrapped`` of the value text."""
     text = value.cast("string")
+    w = parse_wrapped(text) if wrapped_parse is None else wrapped_parse
     return (
         F.when(~topic.isin(*TRACKED_TOPICS) | topic.isNull(), F.lit("untracked_topic"))
         .when(value.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(~is_complete_json(text), F.lit("malformed_json"))
-        .when(~F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit("not_object"))
+        .when(~is_complete_json(text, w), F.lit("malformed_json"))
+        .when(~F.schema_of_variant(payload_of(w)).startswith("OBJECT"), F.lit("not_object"))
     )
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages once per (topic, partition, offset), with ``payload_json`` (the value as text) and
-    ``reason`` (NULL for kept messages)."""
-    return messages.dropDuplicates(MESSAGE_KEY).select(
-        "topic",
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("bigint").alias("offset"),
-        "timestamp",
-        F.col("value").cast("string").alias("payload_json"),
-        refusal_reason(F.col("topic"), F.col("value")).alias("reason"),
+    ``reason`` (NULL for kept messages). Each value is parsed once."""
+    return (
+        messages.dropDuplicates(MESSAGE_KEY)
+        .withColumn("_wrapped", parse_wrapped(F.col("value").cast("string")))
+        .select(
+            "topic",
+            F.col("partition").cast("int").alias("partition"),
+            F.col("offset").cast("bigint").alias("offset"),
+            "timestamp",
+            F.col("value").cast("string").alias("payload_json"),
+            refusal_reason(F.col("topic"), F.col("value"), F.col("_wrapped")).alias("reason"),
+        )
     )
 
 
