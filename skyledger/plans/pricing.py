@@ -88,7 +88,7 @@ def with_asof_price(bookings: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("rate"),
     )
     joined = b.join(t, (F.col("currency_type") == F.col("_t_cur")) & (F.col("_key_day") == F.col("_t_day")), "left")
-    price_ils = F.when(~foreign | F.col("currency_type").isNull(), F.col("price").cast("decimal(18,2)")).otherwise(
-        F.when(F.col("rate").isNotNull(), F.round(F.col("price") * F.col("rate"), 2).cast("decimal(18,2)"))
+    price_ils = F.when(~foreign, F.col("price").cast("decimal(18,2)")).when(
+        F.col("rate").isNotNull(), F.round(F.col("price") * F.col("rate"), 2).cast("decimal(18,2)")
     )
     return joined.withColumn("price_ils", price_ils).drop("_day", "_cur", "_last", "_key_day", "_t_cur", "_t_day")
