@@ -416,6 +416,11 @@ def currency_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rates.currency_mix_by_month(_views(spark, raw_dir).payments)
 
 
+def rate_source_disagreement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days a currency was published more than once with differing values, with the spread."""
+    return rates.rate_source_disagreement(_views(spark, raw_dir).rates)
+
+
 def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Payments per month and transaction type with each type's share of the month."""
     return rates.payment_method_mix(_views(spark, raw_dir).payments)

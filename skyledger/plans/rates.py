@@ -71,3 +71,19 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
     )
     month_total = F.sum("payments").over(Window.partitionBy("month"))
     return per.withColumn("share", (F.col("payments") / month_total).cast("double"))
+
+
+def rate_source_disagreement(rates: DataFrame) -> DataFrame:
+    """Days on which a currency was published more than once with differing shekel values: copies,
+    smallest and largest value, and the spread between them (largest minus smallest)."""
+    return (
+        rates.where(F.col("change_date").isNotNull())
+        .groupBy("currency_type", "change_date")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("coin_value").alias("min_value"),
+            F.max("coin_value").alias("max_value"),
+        )
+        .where((F.col("copies") > 1) & (F.col("min_value") != F.col("max_value")))
+        .withColumn("spread", (F.col("max_value") - F.col("min_value")).cast("decimal(10,5)"))
+    )

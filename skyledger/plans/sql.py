@@ -283,6 +283,11 @@ JOIN (
 """
 
 REPORTS = {
+    "rate_source_disagreement": """
+        SELECT currency_type, change_date, count(*) AS copies, min(coin_value) AS min_value, max(coin_value) AS max_value,
+               CAST(max(coin_value) - min(coin_value) AS DECIMAL(10,5)) AS spread
+        FROM silver_coin_change WHERE change_date IS NOT NULL
+        GROUP BY 1, 2 HAVING count(*) > 1 AND min(coin_value) <> max(coin_value)""",
     "route_load_factor_trend": f"""
         SELECT flight_number, CAST(date_trunc('week', departure) AS DATE) AS week, count(*) AS flights,
                CAST(sum(capacity) AS BIGINT) AS seats, CAST(sum(coalesce(booked, 0)) AS BIGINT) AS booked,
