@@ -416,6 +416,12 @@ def currency_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rates.currency_mix_by_month(_views(spark, raw_dir).payments)
 
 
+def refund_rate_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments, refunds, refund share and refunded amount per route and payment month."""
+    v = _views(spark, raw_dir)
+    return quality.refund_rate_by_route(v.payments, v.bookings_detail)
+
+
 def rate_source_disagreement(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days a currency was published more than once with differing values, with the spread."""
     return rates.rate_source_disagreement(_views(spark, raw_dir).rates)

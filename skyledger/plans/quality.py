@@ -284,3 +284,27 @@ def high_water_skipped(first_load: DataFrame, increment: DataFrame) -> DataFrame
     return increment.where(F.col("booking_date").isNull() | (F.col("booking_date") <= mark)).select(
         "booking_id", "booking_date", "arrival"
     )
+
+
+def refund_rate_by_route(payments: DataFrame, bookings_detail: DataFrame) -> DataFrame:
+    """Per route (cleaned flight number of the paid booking) and payment month: payments, refunds
+    (transaction type ``refund``), the refund share and the refunded amount. A payment counts once for
+    each distinct route its booking number carries (NULL when no booking matches), so repeated booking
+    rows never multiply payments."""
+    routes = (
+        bookings_detail.where(F.col("booking_id").isNotNull())
+        .select(F.col("booking_id").alias("_bk"), F.col("route").alias("flight_number"))
+        .distinct()
+    )
+    refund = F.col("transaction_type") == "refund"
+    return (
+        payments.where(F.col("payment_date").isNotNull())
+        .join(routes, F.col("booking_id") == F.col("_bk"), "left")
+        .groupBy("flight_number", F.date_format("payment_date", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count(F.when(refund, F.lit(1))).alias("refunds"),
+            F.sum(F.when(refund, F.col("amount"))).cast("decimal(20,2)").alias("refunded_amount"),
+        )
+        .withColumn("refund_share", (F.col("refunds") / F.col("payments")).cast("double"))
+    )

@@ -283,6 +283,16 @@ JOIN (
 """
 
 REPORTS = {
+    "refund_rate_by_route": """
+        SELECT r.flight_number, strftime(p.payment_date, '%Y-%m') AS month, count(*) AS payments,
+               count(*) FILTER (WHERE p.transaction_type = 'refund') AS refunds,
+               CAST(sum(CASE WHEN p.transaction_type = 'refund' THEN p.amount END) AS DECIMAL(20,2)) AS refunded_amount,
+               count(*) FILTER (WHERE p.transaction_type = 'refund') / count(*) AS refund_share
+        FROM silver_payments p
+        LEFT JOIN (SELECT DISTINCT booking_id, route AS flight_number FROM silver_booking_detail
+                   WHERE booking_id IS NOT NULL) r ON p.booking_id = r.booking_id
+        WHERE p.payment_date IS NOT NULL
+        GROUP BY 1, 2""",
     "rate_source_disagreement": """
         SELECT currency_type, change_date, count(*) AS copies, min(coin_value) AS min_value, max(coin_value) AS max_value,
                CAST(max(coin_value) - min(coin_value) AS DECIMAL(10,5)) AS spread
