@@ -61,10 +61,9 @@ def silver_updates_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_flight_booking_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rebuild the silver bookings table (payments are loaded first for the paid currency)."""
+    """Rebuild the silver bookings table (the paid currency comes from the typed raw payments)."""
     wh = Warehouse(spark, raw_dir, new_run_dir(spark, "silver-bookings"))
-    wh.load_silver_payments()
-    wh.load_silver_bookings()
+    wh.load_silver_bookings(silver.silver_payments(wh.raw.payments))
     return wh.read("silver_flight_booking")
 
 
@@ -76,10 +75,9 @@ def silver_flight_schedule_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_flights_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rebuild the silver flights table with booked seats per flight."""
+    """Rebuild the silver flights table with booked seats per flight (silver bookings rebuilt first)."""
     wh = Warehouse(spark, raw_dir, new_run_dir(spark, "silver-flights"))
-    wh.load_silver_payments()
-    wh.load_silver_bookings()
+    wh.load_silver_bookings(silver.silver_payments(wh.raw.payments))
     wh.load_silver_flights()
     return wh.read("silver_flights")
 

@@ -118,8 +118,11 @@ class Warehouse:
     def load_silver_schedule(self) -> None:
         loads.load_replace(silver.silver_flight_schedule(self.raw.schedule), self.path("silver_flight_schedule"))
 
-    def load_silver_bookings(self) -> None:
-        df = silver.silver_flight_booking(self.raw.bookings, self.read("silver_payments"))
+    def load_silver_bookings(self, payments: DataFrame | None = None) -> None:
+        """Rebuild silver bookings; the paid currency comes from ``payments`` (default: the silver
+        payments table)."""
+        payments = self.read("silver_payments") if payments is None else payments
+        df = silver.silver_flight_booking(self.raw.bookings, payments)
         loads.load_replace(df, self.path("silver_flight_booking"))
 
     def load_silver_flights(self) -> None:
