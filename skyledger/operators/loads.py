@@ -105,13 +105,24 @@ def write_version(spark: SparkSession, df: DataFrame, path: str) -> int:
     return v
 
 
+def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on ``keys`` with NULL equal to NULL, so rows with a missing key are replaced by
+    the source's rows with a missing key instead of piling up on every rerun."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def merge_rows(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key does not occur in ``source``, plus every source row. Target rows sharing a
-    key with several source rows are all replaced by all of them; NULL keys never match."""
+    key with several source rows are all replaced by all of them; keys are compared with NULL equal to
+    NULL, so merging the same source twice leaves the table unchanged."""
     if target is None:
         return source
-    present = source.select(*keys).dropna().distinct()
-    kept = target.join(present, list(keys), "left_anti")
+    present = source.select(*keys).distinct()
+    kept = target.join(present, _same_key(target, present, keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -149,7 +160,8 @@ def merge_into_partitions(
 
     Touched partitions are those of the source rows plus those where the target holds a key that occurs
     in the source (found by scanning only the target's key and partition columns, so a key whose row
-    moved partition is still replaced). Those partitions are merged (target rows without a source key,
+    moved partition is still replaced). Keys compare with NULL equal to NULL, so merging the same
+    source twice leaves the table unchanged. Those partitions are merged (target rows without a source key,
     plus all source rows), checkpointed to the shared checkpoint folder so the write no longer reads the
     table it replaces, and written back with dynamic partition overwrite. Partitions not touched are
     neither read nor written. The touched-partition list is bounded by ``max_partitions`` and broadcast.
@@ -159,15 +171,18 @@ def merge_into_partitions(
     if target is None:
         src.write.partitionBy(partition_col).parquet(path)
         return
-    src_keys = src.select(*keys).dropna().distinct()
+    src_keys = src.select(*keys).distinct()
+    target_keys = target.select(*keys, partition_col)
     touched = (
         src.select(partition_col)
-        .unionByName(target.select(*keys, partition_col).join(src_keys, list(keys), "left_semi").select(partition_col))
+        .unionByName(target_keys.join(src_keys, _same_key(target_keys, src_keys, keys), "left_semi").select(partition_col))
         .distinct()
     )
     touched = bounded_partitions(touched, max_partitions)
     affected = target.join(touched, partition_col, "left_semi")
-    merged = affected.join(src_keys, list(keys), "left_anti").unionByName(src.select(*affected.columns))
+    merged = affected.join(src_keys, _same_key(affected, src_keys, keys), "left_anti").unionByName(
+        src.select(*affected.columns)
+    )
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")

@@ -15,8 +15,10 @@ def test_upsert_replaces_inserts_keeps(spark, scratch_dir):
     loads.load_upsert(spark, spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k int, v string"), path, ["k"])
     source = spark.createDataFrame([(2, "B1"), (2, "B2"), (3, "c"), (None, "m")], "k int, v string")
     loads.load_upsert(spark, source, path, ["k"])
-    want = {(1, "a"), (2, "B1"), (2, "B2"), (3, "c"), (None, "n"), (None, "m")}
+    want = {(1, "a"), (2, "B1"), (2, "B2"), (3, "c"), (None, "m")}
     assert set(spark_rows(loads.read_versioned(spark, path))) == want
+    loads.load_upsert(spark, source, path, ["k"])
+    assert sum(spark_rows(loads.read_versioned(spark, path)).values()) == 5
 
 
 def test_upsert_rerun_is_a_noop_for_keyed_rows(spark, scratch_dir):
@@ -78,6 +80,11 @@ def test_partition_scoped_merge(spark, scratch_dir):
     assert sorted(glob_files(os.path.join(path, "p=2026-03"))) == untouched
     loads.merge_into_partitions(spark, change, path, ["k"], "p", part)
     assert sorted((r.k, r.month, r.v) for r in spark.read.parquet(path).collect()) == rows
+    # A row without a key is replaced by the source's keyless rows, not added again.
+    keyless = spark.createDataFrame([(None, "2026-04", "n")], "k int, month string, v string")
+    loads.merge_into_partitions(spark, keyless, path, ["k"], "p", part)
+    loads.merge_into_partitions(spark, keyless, path, ["k"], "p", part)
+    assert spark.read.parquet(path).where("k is null").count() == 1
 
 
 def glob_files(folder):
