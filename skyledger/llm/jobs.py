@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.context import new_run_dir
-from skyledger.llm import chat, contamination, language, lattice, minhash, mixing, quality, token_files, urls
+from skyledger.llm import chat, contamination, language, lattice, minhash, mixing, quality, surrogates, token_files, urls
 from skyledger.llm.batches import with_arrow_columns
 from skyledger.sources.feeds import table_path
 
@@ -33,6 +33,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 WORD_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "not a secret").encode()
+"""Set the environment variable of this name, and keep it, for surrogates that nobody else can derive."""
 GOOD_FROM = 0.3
 """Quality score from which a text counts as good."""
 
@@ -80,6 +82,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_personal_data(spark: SparkSession, folder: str, key: bytes = SURROGATE_KEY) -> DataFrame:
+    """Each document with surrogates for the personal data in its text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Conversations formatted for training, and digests of what can be read back from the result."""
     formatted = chat.format_chats(turns, tokenizer_path(CHAT_TOKENIZER))
