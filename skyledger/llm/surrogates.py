@@ -51,7 +51,7 @@ PATTERNS = {
     "name": re.compile(rf"(?<!\w)(?:(?P<title>{'|'.join(TITLES)})\.? (?:(?P<given>{'|'.join(_GENDER)}) )?|(?P<first>{'|'.join(_GENDER)}) )(?P<last>{_NAME})"),
 }
 """What each kind of entity looks like, in order of precedence. A secret is a key or token in hexadecimal digits."""
-_HINTS = re.compile(rf"[@\d]|{'|'.join([*TITLES, *_GENDER])}")
+_DIGIT = re.compile(r"\d")
 
 
 @dataclass(frozen=True)
@@ -65,12 +65,12 @@ class Mention:
 
 def mentions(text: str) -> list[Mention]:
     """Entities in a text, in order and apart from each other."""
-    if not _HINTS.search(text):
-        return []
+    with_digits = _DIGIT.search(text) is not None
+    likely = {"email": "@" in text, "name": any(name in text for name in (*TITLES, *_GENDER))}
     found: list[Mention] = []
     free = text
     for kind, pattern in PATTERNS.items():
-        if kind == "email" and "@" not in text:
+        if not likely.get(kind, with_digits):
             continue
         new = []
         for match in pattern.finditer(free):
