@@ -7,8 +7,6 @@ which readers take in parallel. Row indexes and Bloom filters on the document id
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +17,7 @@ from skyledger.llm.batches import with_arrow_columns
 
 CACHED_WORDS = 800_000
 """Distinct words whose ids a Python process remembers; beyond that it starts anew."""
-_SEPARATOR = "\x00\x1f\x00"
-_GROUP = 1000
+_GROUP = 200
 
 
 class WordEncoder:
@@ -30,29 +27,23 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import AddedToken, Tokenizer
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.plain = Tokenizer.from_file(path)
-        self.parted = Tokenizer.from_file(path)
-        self.parted.add_tokens([AddedToken(_SEPARATOR, normalized=False, special=False)])
-        self.separator = self.parted.token_to_id(_SEPARATOR)
+        self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, new: Iterable[str]) -> None:
-        """Encode words many at a time, with a token between them."""
-        joined = [word for word in new if "\x00" not in word]
-        for word in new:
-            if "\x00" in word:
-                self.known[word] = np.array(self.plain.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        groups = [joined[i : i + _GROUP] for i in range(0, len(joined), _GROUP)]
-        texts = [_SEPARATOR.join(group) for group in groups]
-        for group, encoded in zip(groups, self.parted.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(encoded.ids, np.uint32)
-            edges = np.flatnonzero(ids == self.separator)
-            data = ids.tobytes()
-            starts, ends = [0, *(4 * (edges + 1)).tolist()], [*(4 * edges).tolist(), len(data)]
-            self.known.update((word, data[start:end]) for word, start, end in zip(group, starts, ends, strict=True))
+    def _learn(self, new: list[str]) -> None:
+        """Encode words many at a time. Each token's place tells which word it belongs to."""
+        groups = [new[i : i + _GROUP] for i in range(0, len(new), _GROUP)]
+        found = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, found):
+            places = np.array([start for start, _ in encoded.offsets], np.int64)
+            ends = 4 * np.searchsorted(places, np.cumsum([len(word) + 1 for word in group]))
+            data, start = np.array(encoded.ids, np.uint32).tobytes(), 0
+            for word, end in zip(group, ends.tolist()):
+                self.known[word] = data[start:end]
+                start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -61,7 +52,7 @@ class WordEncoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = {word for text in pieces for word in text}
-        self._learn(new)
+        self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
 
 
