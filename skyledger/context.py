@@ -28,7 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if key not in _LOCAL_DIRS:
         _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="skyledger-")
         spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[key])
-        spark.conf.set("spark.checkpoint.dir", _LOCAL_DIRS[key])
     return _LOCAL_DIRS[key]
 
 

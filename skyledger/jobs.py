@@ -583,7 +583,7 @@ def checkin_propensity_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Check-in probability of bookings on flights departing after the latest booking time, from a
     model trained on departed flights."""
     v = _views(spark, raw_dir)
-    features = models.checkin_features(v.bookings_detail, _priced(v), v.scheduled_departure, v.check_ins)
+    features = models.checkin_features(_priced(v), v.scheduled_departure, v.check_ins)
     as_of = v.bookings.select(F.max("booking_date")).scalar()
     return models.checkin_propensity(features, as_of)
 

@@ -37,6 +37,6 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step)
         frontier = step
     return reached.select("origin", "destination", F.col("hops").cast("int"))

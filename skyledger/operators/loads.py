@@ -18,12 +18,14 @@ same work in place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.relational import bounded_broadcast
+from skyledger.context import new_run_dir
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -51,14 +53,9 @@ def loaded_batches(spark: SparkSession, path: str) -> DataFrame:
     return existing.select(F.col("batch").cast("string").alias("batch")).distinct()
 
 
-# Most batch folders a batch list may hold and still be broadcast (monthly batches over centuries).
-MAX_BATCHES = 100_000
-
-
 def unloaded_batches(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Rows of ``df`` whose ``batch`` is not yet in the batch-partitioned table at ``path``. The batch
-    list has one row per batch folder; it is broadcast after checking that bound."""
-    return df.join(bounded_broadcast(loaded_batches(spark, path), MAX_BATCHES), "batch", "left_anti")
+    """Rows of ``df`` whose ``batch`` is not yet in the batch-partitioned table at ``path``."""
+    return df.join(loaded_batches(spark, path), "batch", "left_anti")
 
 
 def write_batches(df: DataFrame, path: str) -> None:
@@ -146,6 +143,19 @@ def filter_high_water(source: DataFrame, target: DataFrame | None, column: str)
     return source.where(mark.isNull() | (F.col(column) > mark))
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, so that what follows doesn't evaluate it again."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _contents(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, how many rows there are and a sum of their hashes, which any changed row changes."""
+    rows = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), rows.alias("_rows"))
+
+
 def merge_into_partitions(
     spark: SparkSession,
     source: DataFrame,
@@ -153,47 +163,43 @@ def merge_into_partitions(
     keys: Sequence[str],
     partition_col: str,
     partition_expr: Column,
-    max_partitions: int = 100_000,
+    whole_table: bool = False,
 ) -> None:
-    """Merge ``source`` into the partitioned table at ``path`` on ``keys``, rewriting only the partitions
-    the merge touches.
-
-    Touched partitions are those of the source rows plus those where the target holds a key that occurs
-    in the source (found by scanning only the target's key and partition columns, so a key whose row
-    moved partition is still replaced). Keys compare with NULL equal to NULL, so merging the same
-    source twice leaves the table unchanged. Those partitions are merged (target rows without a source key,
-    plus all source rows), checkpointed to the shared checkpoint folder so the write no longer reads the
-    table it replaces, and written back with dynamic partition overwrite. Partitions not touched are
-    neither read nor written. The touched-partition list is bounded by ``max_partitions`` and broadcast.
+    """Merge ``source`` into the partitioned table at ``path`` on ``keys``: all rows of a key that the source
+    has are replaced by the source's, other source rows are inserted, and nothing is deleted.
+
+    Rows without a key match nothing, so they are inserted. With ``whole_table`` the source is the table's
+    full contents computed anew, and its keyless rows replace the older ones.
+
+    Only keys whose rows differ from the table's are merged, and only the partitions that hold or held
+    them are rewritten, so merging the same rows again writes nothing. A partition that loses all its rows
+    is left with an empty file. Partition values must be plain text, such as months.
     """
-    src = source.withColumn(partition_col, partition_expr)
+    source = source.withColumn(partition_col, partition_expr)
     target = read_if_exists(spark, path)
     if target is None:
-        src.write.partitionBy(partition_col).parquet(path)
+        source.write.partitionBy(partition_col).parquet(path)
         return
-    src_keys = src.select(*keys).distinct()
-    target_keys = target.select(*keys, partition_col)
-    touched = (
-        src.select(partition_col)
-        .unionByName(target_keys.join(src_keys, _same_key(target_keys, src_keys, keys), "left_semi").select(partition_col))
-        .distinct()
-    )
-    touched = bounded_partitions(touched, max_partitions)
-    affected = target.join(touched, partition_col, "left_semi")
-    merged = affected.join(src_keys, _same_key(affected, src_keys, keys), "left_anti").unionByName(
-        src.select(*affected.columns)
-    )
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    source = _written(source.select(*target.columns), "merge-source")
+    columns = [c for c in target.columns if c != partition_col]
 
+    def on(left: DataFrame, right: DataFrame, nulls_match: bool = whole_table) -> Column:
+        return _same_key(left, right, keys) if nulls_match else reduce(and_, (left[k] == right[k] for k in keys))
 
-def bounded_partitions(touched: DataFrame, max_partitions: int) -> DataFrame:
-    """The touched-partition list as a broadcast side, after checking it is within its bound."""
-    if touched.limit(max_partitions + 1).count() > max_partitions:
-        raise ValueError(f"a merge may touch at most {max_partitions} partitions")
-    return F.broadcast(touched)
+    present = source.select(*keys).distinct()
+    before = _contents(target.join(present, on(target, present), "left_semi"), keys, columns)
+    after = _contents(source, keys, columns)
+    same = on(after, before) & (after["_n"] == before["_n"]) & (after["_rows"] == before["_rows"])
+    changed = _written(after.join(before, same, "left_anti").select(*keys), "merge-keys")
+    if changed.isEmpty():
+        return
+
+    new_rows = source.join(changed, on(source, changed, True), "left_semi")
+    old_places = target.join(changed, on(target, changed), "left_semi").select(partition_col)
+    touched = _written(new_rows.select(partition_col).union(old_places).distinct(), "merge-partitions")
+    affected = target.join(touched, partition_col, "left_semi")
+    merged = _written(affected.join(changed, on(affected, changed), "left_anti").unionByName(new_rows), "merged")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    emptied = touched.join(merged.select(partition_col).distinct(), partition_col, "left_anti")
+    for (value,) in emptied.toLocalIterator():
+        merged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")

@@ -32,14 +32,6 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it holds at most ``max_rows`` rows (a bounded
-    ``limit`` count, so the check never scans more than ``max_rows + 1`` rows). Larger inputs are left to
-    the planner, which shuffles them (and adaptive execution may still broadcast at run time)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def require_fields(df: DataFrame, all_of: Sequence[str], any_of: Sequence[str] = ()) -> DataFrame:
     """Rows where every column of ``all_of`` is non-NULL and, when ``any_of`` is given, at least one of
     its columns is. Empty strings count as present."""

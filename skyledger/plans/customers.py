@@ -9,12 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.relational import bounded_broadcast
 
 # log2 of the number of HLL buckets: relative standard error about 0.8%, exact for small groups.
 HLL_LG_K = 14
-# Most monthly cohorts a broadcast may hold (one per month, so centuries of history).
-MAX_COHORTS = 100_000
 
 
 def top_users_by_spend(priced_bookings: DataFrame, n: int = 100) -> DataFrame:
@@ -70,7 +67,7 @@ def user_cohort_retention(bookings: DataFrame) -> DataFrame:
         F.make_date(F.floor(F.col("cohort_m") / 12).cast("int"), (F.pmod("cohort_m", F.lit(12)) + 1).cast("int"), F.lit(1)),
         "yyyy-MM",
     )
-    return active.join(bounded_broadcast(sizes, MAX_COHORTS), "cohort_m").select(
+    return active.join(sizes, "cohort_m").select(
         cohort_text.alias("cohort"),
         F.col("month_offset").cast("int"),
         "cohort_size",

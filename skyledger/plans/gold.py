@@ -1,9 +1,8 @@
 """Gold pipelines: the current state of every scheduled flight and booking facts in shekels.
 
-Both are lazy DataFrame functions of silver DataFrames. Joins are written so that the two joins keyed by
-booking number share one shuffle of the bookings (same key expression), the daily rate table (bounded by
-the calendar) is broadcast after a size check, and everything else is left to adaptive execution, which
-also splits skewed join partitions.
+Both are lazy DataFrame functions of silver DataFrames. The two joins keyed by booking number share one shuffle
+of the bookings (same key expression), over which bookings without a number are spread evenly. Which side
+to broadcast is left to the planner and to adaptive execution, which know the sizes.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
-from skyledger.operators.relational import bounded_broadcast, latest_per_key
+from skyledger.operators.relational import latest_per_key
+from skyledger.plans.silver import booking_join_key
 
 GOLD_FLIGHTS_COLUMNS = [
     "flight_id", "flight_number", "departure_date", "departure_airport", "destination_airport", "airline_name",
@@ -25,8 +25,6 @@ GOLD_BOOKING_COLUMNS = [
     "from_booking_to_check_in_hours", "destination",
 ]
 
-# Upper bound on rows of a daily rate table that may be broadcast: days x currencies over centuries.
-MAX_RATE_ROWS = 1_000_000
 
 
 def latest_status(updates: DataFrame) -> DataFrame:
@@ -56,8 +54,7 @@ def gold_flights(schedule: DataFrame, flights: DataFrame, updates: DataFrame) ->
 def check_in_pairs(check_ins: DataFrame) -> DataFrame:
     """Distinct (id text, check-in time) pairs with ``booking_key``, the id read as an integer. Ids that
     are not integers can match no booking and are left out here (``check_in_quarantine`` keeps them),
-    so they never pile up in one partition. Rows are hash-partitioned by the key before the distinct,
-    so the distinct and the later join by booking number share one shuffle."""
+    so they never pile up in one partition. Repeated rows are combined before any shuffle."""
     return (
         check_ins.select(
             C.integer_text(C.trim_ws("booking_id")).alias("booking_key"),
@@ -65,7 +62,6 @@ def check_in_pairs(check_ins: DataFrame) -> DataFrame:
             "check_in_date",
         )
         .where(F.col("booking_key").isNotNull())
-        .repartition("booking_key")
         .distinct()
     )
 
@@ -87,13 +83,8 @@ def payment_counts(payments: DataFrame) -> DataFrame:
 
 
 def rates_for_join(rates: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        rates.select(
-            F.col("currency_type").alias("rate_currency"),
-            F.col("change_date").alias("rate_day"),
-            "coin_value",
-        ),
-        MAX_RATE_ROWS,
+    return rates.select(
+        F.col("currency_type").alias("rate_currency"), F.col("change_date").alias("rate_day"), "coin_value"
     )
 
 
@@ -109,7 +100,9 @@ def gold_booking(
     flight rows fan a booking out over several rows, exactly as the merge keys allow. ``bookings`` may
     already carry ``booking_key`` and ``num_of_payments`` (as ``bookings_with_currency`` gives them);
     otherwise they are derived here from ``payments``."""
-    b = bookings if "booking_key" in bookings.columns else bookings.withColumn("booking_key", F.col("booking_id").cast("bigint"))
+    b = bookings if "booking_key" in bookings.columns else bookings.withColumn(
+        "booking_key", booking_join_key("booking_id", "booking_date")
+    )
     b = b.withColumn("booking_day", F.col("booking_date").cast("date").cast("timestamp_ntz"))
     if "num_of_payments" not in b.columns:
         b = b.join(payment_counts(payments), "booking_key", "left")

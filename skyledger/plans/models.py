@@ -37,7 +37,7 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def checkin_features(bookings_detail: DataFrame, priced: DataFrame, departures: DataFrame, check_ins: DataFrame) -> DataFrame:
+def checkin_features(priced: DataFrame, departures: DataFrame, check_ins: DataFrame) -> DataFrame:
     """One row per booking row with a scheduled flight: route, currency, weekday, hour, lead days,
     passengers, log price, and ``label`` (1 when the booking number ever checked in)."""
     keys = (
@@ -46,10 +46,7 @@ def checkin_features(bookings_detail: DataFrame, priced: DataFrame, departures:
         .distinct()
         .withColumn("_seen", F.lit(1.0))
     )
-    b = priced.select("booking_id", "flight_id", "booking_date", "passenger_count", "price_ils", "currency_type").join(
-        bookings_detail.select("booking_id", "flight_id", "route").distinct(), ["booking_id", "flight_id"], "left"
-    )
-    joined = b.join(departures, "flight_id", "inner").join(keys, F.col("booking_id").cast("bigint") == F.col("_bk"), "left")
+    joined = priced.join(departures, "flight_id", "inner").join(keys, F.col("booking_id").cast("bigint") == F.col("_bk"), "left")
     return joined.select(
         "booking_id",
         "flight_id",
@@ -112,10 +109,10 @@ def delay_features(schedule: DataFrame, delays: DataFrame, threshold_minutes: in
 
 
 def delay_risk(features: DataFrame, as_of: Column) -> DataFrame:
-    """Train on flights with a status update; score flights departing at or after ``as_of``."""
+    """Train on flights with a status update that departed before ``as_of``; score flights departing later."""
     cats, nums = ["route", "origin", "airline", "weekday"], ["hour"]
     features = materialise(features)
-    train = features.where(F.col("label").isNotNull())
+    train = features.where(F.col("label").isNotNull() & (F.col("departure") < as_of))
     upcoming = features.where(F.col("departure") >= as_of)
     scored = _score(train, upcoming, cats, nums, ["flight_id", "departure", "route", "airline"])
     return scored.withColumnRenamed("probability", "delay_probability")
@@ -134,10 +131,12 @@ def weekly_passengers(bookings_detail: DataFrame) -> DataFrame:
 
 def demand_forecast(weekly: DataFrame, last_week: Column, horizon: int = 8, history_weeks: int = 26) -> DataFrame:
     """Per route, a least-squares line through weekly passengers of the ``history_weeks`` weeks up to
-    ``last_week`` (weeks without bookings count as 0), extended ``horizon`` weeks ahead and floored at 0.
+    ``last_week`` (weeks without bookings count as 0, so a route without recent bookings is
+    forecast at 0), extended ``horizon`` weeks ahead and floored at 0.
     The line comes from five sums per route, so the whole fit is one aggregation."""
     t = (F.datediff(F.col("week"), last_week) / 7).cast("double")
-    hist = weekly.where((t <= 0) & (t > -history_weeks)).withColumn("t", t)
+    recent = (t <= 0) & (t > -history_weeks)
+    hist = weekly.select("route", t.alias("t"), F.when(recent, F.col("passengers")).otherwise(0.0).alias("passengers"))
     n = float(history_weeks)
     # Sums over the full window, zero weeks included: sum t and sum t^2 over t = -(n-1)..0.
     sum_t = -sum(range(history_weeks))

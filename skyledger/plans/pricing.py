@@ -1,7 +1,7 @@
 """Shekel prices of bookings: the same-day rate rule and the as-of rule.
 
 Rate tables hold one row per day and currency, so they are bounded by the calendar rather than by
-booking volume; they are broadcast after a size check and bookings are never shuffled to meet them.
+booking volume; adaptive execution broadcasts them once their size is known.
 """
 
 from __future__ import annotations
@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
-from skyledger.operators.relational import bounded_broadcast
 
-# Upper bound on rows of a per-day rate table that may be broadcast (days x currencies over centuries).
-MAX_DAILY_ROWS = 1_000_000
 
 
 def daily_rates(rates: DataFrame) -> DataFrame:
@@ -24,14 +21,11 @@ def daily_rates(rates: DataFrame) -> DataFrame:
 def with_converted_price(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """Adds ``price_ils``: price times the booking day's rate for its currency (the smallest when the
     day has several, 1 when it has none), rounded half up to 2 places."""
-    r = bounded_broadcast(
-        daily_rates(rates).select(
+    r = daily_rates(rates).select(
             F.col("change_date").alias("_rate_day"),
             F.col("currency_type").alias("_rate_currency"),
             F.col("coin_value").alias("_rate"),
-        ),
-        MAX_DAILY_ROWS,
-    )
+        )
     day = F.col("booking_date").cast("date").cast("timestamp_ntz")
     joined = bookings.join(
         r, (F.col("currency_type") == F.col("_rate_currency")) & (day == F.col("_rate_day")), "left"
@@ -71,11 +65,8 @@ def with_asof_price(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """Adds ``rate_day``, ``rate`` and ``price_ils`` by the as-of rule: the latest usable rate of the
     booking's exact currency text on or before its booking day. Shekel and NULL currencies keep the
     price; a foreign booking with no earlier rate gets NULL."""
-    table = bounded_broadcast(asof_rate_table(rates), MAX_DAILY_ROWS)
-    spans = bounded_broadcast(
-        table.groupBy("currency_type").agg(F.max("last").alias("_last")).withColumnRenamed("currency_type", "_cur"),
-        MAX_DAILY_ROWS,
-    )
+    table = asof_rate_table(rates)
+    spans = table.groupBy("currency_type").agg(F.max("last").alias("_last")).withColumnRenamed("currency_type", "_cur")
     foreign = F.col("currency_type").isNotNull() & (F.col("currency_type") != F.lit("ILS"))
     b = bookings.withColumn("_day", F.col("booking_date").cast("date"))
     b = b.join(spans, foreign & (F.col("currency_type") == F.col("_cur")), "left").withColumn(

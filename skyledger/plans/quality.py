@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
-from skyledger.operators.relational import bounded_broadcast
 from skyledger.plans import silver as S
-from skyledger.plans.pricing import MAX_DAILY_ROWS
 
 
 
@@ -74,7 +72,7 @@ def foreign_bookings_missing_rate(bookings: DataFrame, rates: DataFrame) -> Data
     foreign = bookings.where(F.col("currency_type").isNotNull() & (F.col("currency_type") != "ILS"))
     day = F.col("booking_date").cast("date").cast("timestamp_ntz")
     joined = foreign.join(
-        bounded_broadcast(per_day, MAX_DAILY_ROWS), (F.col("currency_type") == F.col("_cur")) & (day == F.col("_day")), "left"
+        per_day, (F.col("currency_type") == F.col("_cur")) & (day == F.col("_day")), "left"
     )
     problem = F.when(F.col("_n").isNull(), F.lit("no_rate")).when(F.col("_zeros") == F.col("_n"), F.lit("zero_rate"))
     return (
@@ -146,7 +144,7 @@ def gold_booking_fanout(
         multi.join(per_booking, "booking_id", "left")
         .join(pairs, F.col("booking_id").cast("bigint") == F.col("booking_key"), "left")
         .join(
-            bounded_broadcast(rate_rows, MAX_DAILY_ROWS),
+            rate_rows,
             (first.getField("currency_type") == F.col("_cur"))
             & (first.getField("booking_date").cast("date").cast("timestamp_ntz") == F.col("_day")),
             "left",

@@ -2,18 +2,15 @@
 
 A route (cleaned flight number) can carry a large share of all bookings, so no per-route work is done
 by a window or a shuffle keyed only by route: statistics are partial aggregates merged per route, and
-the per-route result (one row per route) is broadcast back after a size check.
+the per-route result (one row per route) is joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.relational import bounded_broadcast
 
-# Most routes a per-route statistics table may hold and still be broadcast.
-MAX_ROUTES = 2_000_000
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -31,10 +28,7 @@ def price_outliers_by_route(priced_bookings: DataFrame, z_limit: float = 3.0) ->
     """Bookings whose unit price lies more than ``z_limit`` population standard deviations from their
     route's mean unit price."""
     units = unit_prices(priced_bookings)
-    stats = bounded_broadcast(
-        units.groupBy("flight_number").agg(F.avg("unit_price").alias("_m"), F.stddev_pop("unit_price").alias("_s")),
-        MAX_ROUTES,
-    )
+    stats = units.groupBy("flight_number").agg(F.avg("unit_price").alias("_m"), F.stddev_pop("unit_price").alias("_s"))
     z = (F.col("unit_price") - F.col("_m")) / F.col("_s")
     return (
         units.join(stats, "flight_number")
@@ -55,12 +49,8 @@ def approx_price_quantiles_by_route(priced_bookings: DataFrame) -> DataFrame:
 
 
 def heavy_routes(bookings_detail: DataFrame, share: float = 0.01) -> DataFrame:
-    """Routes carrying at least ``share`` of all booking rows, found in one scan: counts are combined
-    map-side per route, and the total is summed over the (small) per-route result."""
+    """Routes carrying at least ``share`` of all booking rows, with counts combined
+    map-side per route and the total as a scalar subquery."""
     per = bookings_detail.groupBy(F.col("route").alias("flight_number")).agg(F.count(F.lit(1)).alias("bookings_estimate"))
-    total = F.sum("bookings_estimate").over(Window.partitionBy())
-    return (
-        per.withColumn("_n", total)
-        .where(F.col("bookings_estimate") >= F.lit(share) * F.col("_n"))
-        .select("flight_number", "bookings_estimate")
-    )
+    total = bookings_detail.select(F.count(F.lit(1))).scalar()
+    return per.where(F.col("bookings_estimate") >= F.lit(share) * total)

@@ -8,7 +8,7 @@ flights embed aggregates of other tables and the schedule removes duplicates, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
@@ -158,11 +158,18 @@ def clean_bookings(raw: DataFrame, legacy_key: bool = False) -> DataFrame:
     )
 
 
+def booking_join_key(booking_id: str, other: str) -> Column:
+    """The booking number for joins. Bookings without one get negative numbers, which no payment or check-in has,
+    from another column, so that they spread over all tasks instead of meeting in one."""
+    return F.coalesce(F.col(booking_id).cast("bigint"), -(F.lit(1 << 40) + F.pmod(F.xxhash64(other), F.lit(1 << 40))))
+
+
 def bookings_with_currency(raw: DataFrame, payments: DataFrame, legacy_key: bool = False) -> DataFrame:
     """``clean_bookings`` with ``currency_type`` (NULL when unpaid) and ``num_of_payments`` from the
     booking's payments, plus ``booking_key``, the booking number as the bigint join key that the gold
     joins by booking number reuse, so bookings are shuffled by booking number only once."""
-    b = clean_bookings(raw, legacy_key).withColumn("booking_key", F.col("booking_id").cast("bigint"))
+    b = clean_bookings(raw, legacy_key)
+    b = b.withColumn("booking_key", booking_join_key("booking_id", "booking_date"))
     joined = b.join(payment_summary(payments), "booking_key", "left")
     return joined.withColumn("num_of_payments", F.coalesce(F.col("num_of_payments"), F.lit(0)).cast("bigint"))
 

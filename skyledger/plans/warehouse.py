@@ -2,10 +2,10 @@
 
 Load rules per table:
 
-* silver payments: appended batch by batch; the table is partitioned by ``batch`` and only batches it
-  does not hold yet are loaded. Payloads that are not valid JSON go to ``quarantine/silver_payments``.
-* silver rates, check-ins and updates: appended from the raw files by an ``availableNow`` stream with
-  a checkpoint, so each landed file is loaded exactly once however often the refresh runs.
+* silver payments, rates, check-ins and updates: appended from the raw files by an ``availableNow`` stream
+  with a checkpoint, so each landed file is loaded exactly once however often the refresh runs, and files
+  that arrive late for an older batch load too. Payments whose payload is not valid JSON go to
+  ``quarantine/silver_payments``.
 * silver bookings, schedule and flights: rebuilt in full, because they embed aggregates of other
   tables (booked seats, paid currency) or remove duplicates, which an append would leave stale.
 * gold payments, rates and updates: full snapshots of their silver table, overwritten.
@@ -89,9 +89,24 @@ class Warehouse:
         return self.spark.createDataFrame([], shape.schema)
 
     # ---------------------------------------------------------------------------------------- loads
-    def load_silver_payments(self, raw: DataFrame | None = None) -> None:
-        """Append the payments of batches not loaded yet; malformed payloads are quarantined."""
-        raw = self.raw.payments if raw is None else raw
+    def load_silver_payments(self) -> None:
+        """Append the payments of raw files not loaded before; malformed payloads are quarantined."""
+        source = stream_parquet(self.spark, self.raw.path("raw_payments"))
+        outputs = (
+            (silver.silver_payments, self.path("silver_payments"), "silver_payments"),
+            (silver.payments_quarantine, self.quarantine_path("silver_payments"), "silver_payments_quarantine"),
+        )
+        queries = [
+            transform(source, carry=("batch",)).writeStream.format("parquet").partitionBy("batch")
+            .option("checkpointLocation", self.checkpoint_path(name)).trigger(availableNow=True).start(path)
+            for transform, path, name in outputs
+        ]
+        for query in queries:
+            query.awaitTermination()
+
+    def append_payment_batches(self, raw: DataFrame) -> None:
+        """Append the payments of whole batches that the table does not hold yet. For feeds delivered as complete
+        batches; rows that come later for a loaded batch are left out."""
         fresh = loads.unloaded_batches(self.spark, raw, self.path("silver_payments"))
         # Both outputs start from the same parsed rows; keep them (memory, spilling to disk) for the two
         # writes so every payload is parsed once.
@@ -132,11 +147,12 @@ class Warehouse:
     def load_snapshot(self, name: str) -> None:
         loads.load_replace(self.read(SNAPSHOTS[name]), self.path(name))
 
-    def merge(self, name: str, rows: DataFrame) -> None:
-        """Merge ``rows`` into the merged gold table ``name`` on its key, rewriting only touched months."""
+    def merge(self, name: str, rows: DataFrame, whole_table: bool = True) -> None:
+        """Merge ``rows`` into the merged gold table ``name`` on its key, rewriting only months with changes.
+        ``whole_table`` says that ``rows`` are the table's full contents, not an increment."""
         part_col, month_of = MERGE_PARTITIONS[name]
         month = F.coalesce(F.date_format(month_of, "yyyy-MM"), F.lit("unknown"))
-        loads.merge_into_partitions(self.spark, rows, self.path(name), MERGE_KEYS[name], part_col, month)
+        loads.merge_into_partitions(self.spark, rows, self.path(name), MERGE_KEYS[name], part_col, month, whole_table)
 
     def existing(self, name: str) -> DataFrame | None:
         return self.read(name) if loads.read_if_exists(self.spark, self.path(name)) is not None else None
@@ -164,7 +180,7 @@ class Warehouse:
         booking time (every row when the table is empty or missing)."""
         if incremental:
             rows = loads.filter_high_water(rows, self.existing("gold_booking"), "booking_date")
-        self.merge("gold_booking", rows)
+        self.merge("gold_booking", rows, whole_table=not incremental)
 
     def refresh(self) -> DataFrame:
         """Run every load in dependency order and return (table_name, rows) for all twelve tables."""

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
+
+from pyspark.sql import functions as F
 
 from skyledger.operators import loads
+from skyledger.plans import silver
 from skyledger.plans.warehouse import ALL_TABLES, Warehouse
 from tests.helpers import spark_rows
 
@@ -59,13 +63,12 @@ def test_warehouse_refresh_twice_changes_nothing(spark, small_dir, scratch_dir):
     second = {r.table_name: r.rows for r in wh.refresh().collect()}
     assert second == first
     assert {name: spark_rows(wh.read(name)) for name in ALL_TABLES} == snapshot
-    assert wh.read_quarantine("silver_payments").count() >= 0
+    malformed = wh.raw.payments.where("payment_id is not null and payment_data is not null").count() - first["silver_payments"]
+    assert wh.read_quarantine("silver_payments").count() == malformed
     assert first["gold_payments"] == first["silver_payments"]
 
 
 def test_partition_scoped_merge(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
     path = os.path.join(scratch_dir, "m")
     part = F.col("month")
     first = spark.createDataFrame([(1, "2026-01", "a"), (2, "2026-01", "b"), (3, "2026-02", "c"), (4, "2026-03", "d")],
@@ -80,11 +83,50 @@ def test_partition_scoped_merge(spark, scratch_dir):
     assert sorted(glob_files(os.path.join(path, "p=2026-03"))) == untouched
     loads.merge_into_partitions(spark, change, path, ["k"], "p", part)
     assert sorted((r.k, r.month, r.v) for r in spark.read.parquet(path).collect()) == rows
-    # A row without a key is replaced by the source's keyless rows, not added again.
-    keyless = spark.createDataFrame([(None, "2026-04", "n")], "k int, month string, v string")
-    loads.merge_into_partitions(spark, keyless, path, ["k"], "p", part)
-    loads.merge_into_partitions(spark, keyless, path, ["k"], "p", part)
-    assert spark.read.parquet(path).where("k is null").count() == 1
+    # Key 4 was all that March had.
+    loads.merge_into_partitions(spark, spark.createDataFrame([(4, "2026-01", "D")], "k int, month string, v string"), path, ["k"], "p", part)
+    assert [(r.month, r.v) for r in spark.read.parquet(path).where("k = 4").collect()] == [("2026-01", "D")]
+
+
+def test_merging_unchanged_rows_writes_nothing(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "same")
+    rows = spark.createDataFrame([(1, "2026-01"), (1, "2026-01"), (None, "2026-02")], "k int, month string")
+    merge = lambda df, whole: loads.merge_into_partitions(spark, df, path, ["k"], "p", F.col("month"), whole)
+    merge(rows, True)
+    before = files(path)
+    merge(rows, True)
+    assert files(path) == before
+
+
+def test_rows_without_a_key(spark, scratch_dir):
+    """An increment adds its keyless rows to the older ones; a table computed anew replaces them."""
+    path = os.path.join(scratch_dir, "keyless")
+    merge = lambda v, whole: loads.merge_into_partitions(
+        spark, spark.createDataFrame([(None, "2026-04", v)], "k int, month string, v string"), path, ["k"], "p", F.col("month"), whole
+    )
+    held = lambda: sorted(r.v for r in spark.read.parquet(path).collect())
+    merge("a", False)
+    merge("b", False)
+    assert held() == ["a", "b"]
+    merge("c", True)
+    assert held() == ["c"]
+
+
+def test_late_payments_of_a_loaded_batch_load_once(spark, small_dir, scratch_dir):
+    raw, feed = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "raw", "raw_payments.parquet")
+    payments = spark.read.parquet(os.path.join(small_dir, "raw_payments.parquet")).where("batch = '2025-06'")
+    halves = [payments.where(f"pmod(hash(payment_id), 2) = {i}") for i in (0, 1)]
+    wh = Warehouse(spark, raw, os.path.join(scratch_dir, "warehouse"))
+    for half in halves:
+        half.coalesce(1).write.mode("append").parquet(feed)
+        wh.load_silver_payments()
+        wh.load_silver_payments()
+    assert min(half.count() for half in halves) > 0
+    assert spark_rows(wh.read("silver_payments")) == spark_rows(silver.silver_payments(payments))
+
+
+def files(path):
+    return sorted((p.name, p.stat().st_mtime_ns) for p in pathlib.Path(path).rglob("*.parquet"))
 
 
 def glob_files(folder):

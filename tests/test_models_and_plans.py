@@ -30,7 +30,7 @@ def test_propensity_scores_are_probabilities(spark, small_dir):
 
 def test_propensity_beats_a_constant_on_held_out_flights(spark, mid_dir):
     v = WarehouseViews(spark, mid_dir)
-    features = models.checkin_features(v.bookings_detail, pricing.with_converted_price(v.bookings_detail, v.rates),
+    features = models.checkin_features(pricing.with_converted_price(v.bookings_detail, v.rates),
                                        v.scheduled_departure, v.check_ins)
     train, test = features.randomSplit([0.7, 0.3], seed=7)
     model = models._classifier(["route", "currency", "weekday"], ["hour", "lead_days", "passengers", "log_price"], "label").fit(train)
@@ -59,7 +59,9 @@ def test_delay_risk_scores(spark, mid_dir):
 
 
 def test_gold_booking_plan(spark, mid_dir):
-    plan = _plan(WarehouseViews(spark, mid_dir).gold_booking)
+    gold = WarehouseViews(spark, mid_dir).gold_booking
+    gold.collect()
+    plan = _plan(gold)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from skyledger.operators.relational import bounded_broadcast, deduplicate, latest_per_key
+from skyledger.operators.relational import deduplicate, latest_per_key
 from skyledger.sources import feeds
 
 
@@ -69,10 +69,3 @@ def test_latest_per_key_is_an_aggregate(spark):
     out = latest_per_key(df, ["k"], ["t", "v"], payload=[])
     assert sorted(map(tuple, out.collect()), key=str) == [(1, 2, "c"), (None, 1, "n")]
     assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
-
-
-def test_bounded_broadcast_only_below_the_bound(spark):
-    small = spark.range(5)
-    joined = spark.range(100).join(bounded_broadcast(small, 10), "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert bounded_broadcast(spark.range(50), 10)._jdf.queryExecution().logical().toString().find("ResolvedHint") == -1
