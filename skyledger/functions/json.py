@@ -7,6 +7,8 @@ then has exactly two keys: any trailing text either breaks the wrapper or adds/r
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,13 +44,17 @@ def _path(name: str) -> str:
     return f'$["{escaped}"]'
 
 
-def json_scalar_text(parsed: Column, name: str) -> Column:
-    """Field ``name`` of a parsed object as text when it is a string or a number; NULL for absent
-    fields, JSON null, objects, arrays and booleans."""
+def json_scalar_text(parsed: Column, name: str, text: Column | str) -> Column:
+    """Field ``name`` of a parsed object as sent, when it is a string, number or boolean; NULL for absent
+    fields, JSON null, objects and arrays. The parser drops a number's closing zeros, so its digits are taken
+    from ``text``, the object's JSON, if they mean the same number."""
     v = F.try_variant_get(parsed, _path(name), "variant")
     kind = F.schema_of_variant(v)
-    scalar = (kind == "STRING") | kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "DOUBLE", "FLOAT")
-    return F.when(scalar, F.try_variant_get(parsed, _path(name), "string"))
+    scalar = (kind == "STRING") | kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "DOUBLE", "FLOAT", "BOOLEAN")
+    value = F.try_variant_get(parsed, _path(name), "string")
+    sent = F.regexp_extract(_col(text), rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = sent.try_cast("double") == value.try_cast("double")
+    return F.when(scalar & (kind != "STRING") & same, sent).when(scalar, value)
 
 
 def json_string_field(parsed: Column, name: str) -> Column:

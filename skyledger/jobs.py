@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from skyledger.context import new_run_dir
 from skyledger.operators import loads
 from skyledger.operators.graph import shortest_hops
-from skyledger.plans import customers, flights, gold, models, pricing, quality, rates, reports, silver
+from skyledger.plans import customers, disruptions, flights, gold, models, pricing, quality, rates, reports, silver
 from skyledger.plans.views import WarehouseViews
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.feeds import RawFeeds
+from skyledger.sources.feeds import RawFeeds, source_files
 from skyledger.sources.files import stream_parquet
 from skyledger.streaming import landing, state
 
@@ -159,6 +159,24 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh.refresh()
 
 
+def warehouse_from_topics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land the topics, load every table with the landed check-ins and updates, and return the gold bookings with
+    figures of their flight."""
+    root = new_run_dir(spark, "warehouse-from-topics")
+    _land(spark, raw_dir, root)
+    wh = Warehouse(spark, raw_dir, root, landing.landed_feeds(f"{root}/landed"))
+    wh.refresh()
+    return wh.bookings_with_flight()
+
+
+def warehouse_from_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every table from feeds in their sources' file formats, and return the gold bookings with figures of their
+    flight."""
+    wh = Warehouse(spark, source_dir, new_run_dir(spark, "warehouse-from-files"), source_files(source_dir))
+    wh.refresh()
+    return wh.bookings_with_flight()
+
+
 # ---------------------------------------------------------------------------------- gold reports
 
 def booking_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -497,6 +515,25 @@ def deduplicate_bookings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.deduplicate_bookings(v.raw.bookings, v.payments)
 
 
+def booking_price_corrections(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings delivered again with another price: old price, new price and the days between."""
+    raw = RawFeeds(spark, raw_dir)
+    return quality.booking_price_corrections(raw.bookings.unionByName(raw.table("raw_booking_resends")))
+
+
+def refunds_due(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Money still owed to customers whose flight was cancelled, per booking and currency."""
+    v = _views(spark, raw_dir)
+    return disruptions.refunds_due(quality.deduplicate_bookings(v.raw.bookings, v.payments), v.payments, v.updates)
+
+
+def rebooking_options(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The next flight with enough free seats for every booking on a cancelled flight."""
+    v = _views(spark, raw_dir)
+    load = flights.flight_load_factor(v.raw.flights, v.bookings)
+    return disruptions.rebooking_options(quality.deduplicate_bookings(v.raw.bookings, v.payments), v.schedule, load, v.updates)
+
+
 def raw_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Total and dropped rows per raw feed under the silver required-field rules."""
     raw = RawFeeds(spark, raw_dir)

@@ -7,6 +7,8 @@ to broadcast is left to the planner and to adaptive execution, which know the si
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,12 +96,13 @@ def gold_booking(
     rates: DataFrame,
     payments: DataFrame,
     flights: DataFrame,
+    flight_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Booking facts: price in shekels at the booking day's rate (1 when there is none), payment count,
     each distinct check-in, lead times and the scheduled destination. Several check-ins, rate rows or
     flight rows fan a booking out over several rows, exactly as the merge keys allow. ``bookings`` may
     already carry ``booking_key`` and ``num_of_payments`` (as ``bookings_with_currency`` gives them);
-    otherwise they are derived here from ``payments``."""
+    otherwise they are derived here from ``payments``. ``flight_columns`` names further columns of ``flights`` to add."""
     b = bookings if "booking_key" in bookings.columns else bookings.withColumn(
         "booking_key", booking_join_key("booking_id", "booking_date")
     )
@@ -110,6 +113,7 @@ def gold_booking(
         "flight_id",
         F.col("departure_date").alias("scheduled_departure"),
         F.col("destination_airport").alias("flight_destination"),
+        *flight_columns,
     )
     r = rates_for_join(rates)
     joined = (
@@ -134,4 +138,5 @@ def gold_booking(
         C.whole_units_between("MINUTE", "check_in_date", "scheduled_departure").alias("checkin_to_departure_minutes"),
         C.whole_units_between("HOUR", "booking_date", "check_in_date").alias("from_booking_to_check_in_hours"),
         F.col("flight_destination").alias("destination"),
+        *flight_columns,
     )

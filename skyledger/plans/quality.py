@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
@@ -306,3 +306,23 @@ def refund_rate_by_route(payments: DataFrame, bookings_detail: DataFrame) -> Dat
         )
         .withColumn("refund_share", (F.col("refunds") / F.col("payments")).cast("double"))
     )
+
+
+# ------------------------------------------------------------------------------------ price corrections
+
+def booking_price_corrections(deliveries: DataFrame) -> DataFrame:
+    """Each change of a booking's price between deliveries: old and new price and the days between.
+
+    Deliveries without a readable booking number, price or day don't count, and equal ones count once.
+    """
+    prices = deliveries.select(
+        C.int_from_digits("booking_id").alias("booking_id"), C.lenient_decimal("price", 10, 2).alias("new_price"),
+        C.day_to_midnight("date").cast("date").alias("corrected_on"),
+    ).dropna().distinct()
+    earlier = Window.partitionBy("booking_id").orderBy("corrected_on", "new_price")
+    return (
+        prices.withColumn("old_price", F.lag("new_price").over(earlier))
+        .withColumn("days_between", F.datediff("corrected_on", F.lag("corrected_on").over(earlier)))
+        .where("new_price != old_price")
+        .select("booking_id", "corrected_on", "new_price", "old_price", "days_between")
+    )

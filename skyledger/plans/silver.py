@@ -62,9 +62,9 @@ def silver_payments(raw: DataFrame, id_width: int = 5, carry: tuple[str, ...] =
             F.col("payment_id"),
             C.int_from_suffix("payment_id", id_width).alias("booking_id"),
             C.iso_timestamp("payment_date").alias("payment_date"),
-            json_scalar_text(parsed, "currency").alias("currency"),
-            json_scalar_text(parsed, "transaction_type").alias("transaction_type"),
-            json_scalar_text(parsed, "amount").try_cast("decimal(10,2)").alias("amount"),
+            json_scalar_text(parsed, "currency", "payment_data").alias("currency"),
+            json_scalar_text(parsed, "transaction_type", "payment_data").alias("transaction_type"),
+            json_scalar_text(parsed, "amount", "payment_data").try_cast("decimal(10,2)").alias("amount"),
             *[F.col(c) for c in carry],
         )
     )

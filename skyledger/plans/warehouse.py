@@ -19,6 +19,7 @@ Every input of a table is loaded before it, and a second refresh on the same inp
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -27,8 +28,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import loads
 from skyledger.plans import gold, silver
-from skyledger.sources.feeds import RawFeeds
-from skyledger.sources.files import stream_parquet
+from skyledger.sources.feeds import RawFeeds, Source
 
 SILVER_TABLES = [
     "silver_payments", "silver_coin_change", "silver_check_in", "silver_updates", "silver_flight_schedule",
@@ -52,9 +52,10 @@ SNAPSHOTS = {"gold_payments": "silver_payments", "gold_coin_change": "silver_coi
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, raw_dir: str, root: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, root: str, sources: Mapping[str, Source] | None = None):
+        """``sources`` says where and how to read the feeds that are no Parquet tables in ``raw_dir``."""
         self.spark = spark
-        self.raw = RawFeeds(spark, raw_dir)
+        self.raw = RawFeeds(spark, raw_dir, sources)
         self.root = root.rstrip("/")
 
     # ------------------------------------------------------------------------------------------ layout
@@ -91,7 +92,7 @@ class Warehouse:
     # ---------------------------------------------------------------------------------------- loads
     def load_silver_payments(self) -> None:
         """Append the payments of raw files not loaded before; malformed payloads are quarantined."""
-        source = stream_parquet(self.spark, self.raw.path("raw_payments"))
+        source = self.raw.stream("raw_payments")
         outputs = (
             (silver.silver_payments, self.path("silver_payments"), "silver_payments"),
             (silver.payments_quarantine, self.quarantine_path("silver_payments"), "silver_payments_quarantine"),
@@ -120,7 +121,7 @@ class Warehouse:
     def load_streamed_silver(self, name: str) -> None:
         """Append rows of raw files not loaded before, through an ``availableNow`` checkpointed stream."""
         feed, transform = STREAMED_SILVER[name]
-        source = stream_parquet(self.spark, self.raw.path(feed))
+        source = self.raw.stream(feed)
         query = (
             transform(source)
             .writeStream.format("parquet")
@@ -175,6 +176,11 @@ class Warehouse:
         )
         self.merge_gold_booking(df, incremental)
 
+    def bookings_with_flight(self) -> DataFrame:
+        """The gold bookings, computed from the tables as they are, with figures of the gold flight each was joined to."""
+        tables = ("silver_flight_booking", "silver_check_in", "silver_coin_change", "silver_payments", "gold_flights")
+        return gold.gold_booking(*map(self.read, tables), flight_columns=("total_seats", "fuel_consumption", "update_time"))
+
     def merge_gold_booking(self, rows: DataFrame, incremental: bool = True) -> None:
         """Merge gold booking rows; with ``incremental`` only rows strictly later than the table's latest
         booking time (every row when the table is empty or missing)."""

@@ -9,12 +9,15 @@ that a filter on it prunes whole folders at the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from skyledger.sources.files import stream_parquet
+
 # Declared schemas of the raw feeds as they are landed (all text except the exchange rates).
 RAW_SCHEMAS: dict[str, str] = {
     "raw_flight_booking": (
@@ -62,18 +65,64 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a feed lies and how its files are read. ``shape`` turns their columns into the feed's."""
+
+    path: str
+    format: str
+    schema: StructType | str
+    shape: Callable[[DataFrame], DataFrame] = lambda df: df
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.shape(spark.read.format(self.format).schema(self.schema).options(**self.options).load(self.path))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return self.shape(spark.readStream.format(self.format).schema(self.schema).options(**self.options).load(self.path))
+
+
+def source_files(folder: str) -> dict[str, Source]:
+    """The feeds in the formats that their sources deliver, each in the folder ``<folder>/<feed>``.
+
+    Payments and rates are JSON lines, bookings CSV, operating figures CSV with a header line, the schedule, check-ins
+    and status updates Parquet, the last two under their wire names. Bookings and payments have one folder per batch.
+    """
+    csv = {"multiLine": "true", "escape": '"', "mode": "PERMISSIVE"}
+    at = lambda feed: f"{folder.rstrip('/')}/{feed}"
+    sources = {feed: Source(at(feed), "json", RAW_SCHEMAS[feed]) for feed in ("raw_payments", "raw_coin_change")}
+    for feed, header in (("raw_flight_booking", "false"), ("raw_flights", "true")):
+        options = csv | {"header": header, "enforceSchema": "true"}
+        sources[feed] = Source(at(feed), "csv", RAW_SCHEMAS[feed], _blank_strings, options)
+    sources["raw_flight_schedule"] = Source(at("raw_flight_schedule"), "parquet", RAW_SCHEMAS["raw_flight_schedule"])
+    for feed, names in (("raw_check_in", CHECK_IN_SOURCE_FIELDS), ("raw_updates", UPDATE_SOURCE_FIELDS)):
+        names = {**names, "ingestion_timestamp": "ingestion_timestamp"}
+        schema = ", ".join(f"`{name}` string" for name in names)
+        rename = lambda df, names=names: df.select(*(F.col(f"`{wire}`").alias(name) for wire, name in names.items()))
+        sources[feed] = Source(at(feed), "parquet", schema, rename)
+    return sources
+
+
 class RawFeeds:
-    """Lazy readers for the landed raw feeds under one folder."""
+    """Lazy readers for the raw feeds: Parquet tables under one folder, but for those in ``sources``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sources: Mapping[str, Source] | None = None):
         self.spark = spark
         self.folder = folder
+        self.sources = sources or {}
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The feed's rows so far."""
+        source = self.sources.get(name)
+        return source.read(self.spark) if source else self.spark.read.parquet(self.path(name))
+
+    def stream(self, name: str) -> DataFrame:
+        """The feed's files as a stream."""
+        source = self.sources.get(name)
+        return source.stream(self.spark) if source else stream_parquet(self.spark, self.path(name))
 
     @property
     def bookings(self) -> DataFrame:

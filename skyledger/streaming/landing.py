@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.json import is_complete_json, json_string_field, parse_wrapped, payload_of
+from skyledger.sources.feeds import CHECK_IN_SOURCE_FIELDS, UPDATE_SOURCE_FIELDS, Source
 
 # Topics the landing job keeps; anything else is refused as untracked.
 CHECK_IN_TOPIC = "checkin-events"
@@ -129,3 +130,13 @@ def payload_fields(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     if "ingestion_timestamp" in landed.columns:
         cols.append(F.col("ingestion_timestamp"))
     return landed.select(*cols)
+
+
+def landed_feeds(landed_dir: str) -> dict[str, Source]:
+    """The landed messages as the raw check-in and status feeds, for loading the warehouse from topics."""
+    schema = "partition int, offset bigint, payload_json string, ingestion_timestamp string, topic string"
+    topics = (("raw_check_in", CHECK_IN_TOPIC, CHECK_IN_SOURCE_FIELDS), ("raw_updates", UPDATES_TOPIC, UPDATE_SOURCE_FIELDS))
+    return {
+        feed: Source(landed_dir, "parquet", schema, lambda df, t=topic, f=fields: payload_fields(df.where(F.col("topic") == t), f))
+        for feed, topic, fields in topics
+    }
