@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import jobs
-from skyledger.plans import models, pricing
+from skyledger.plans import models
 from skyledger.plans.views import WarehouseViews
 
 
@@ -28,16 +28,18 @@ def test_propensity_scores_are_probabilities(spark, small_dir):
     assert stats[2] > 0 and 0.0 <= stats[0] <= stats[1] <= 1.0
 
 
-def test_propensity_beats_a_constant_on_held_out_flights(spark, mid_dir):
-    v = WarehouseViews(spark, mid_dir)
-    features = models.checkin_features(pricing.with_converted_price(v.bookings_detail, v.rates),
-                                       v.scheduled_departure, v.check_ins)
-    train, test = features.randomSplit([0.7, 0.3], seed=7)
-    model = models._classifier(["route", "currency", "weekday"], ["hour", "lead_days", "passengers", "log_price"], "label").fit(train)
+def test_classifier_learns_a_signal(spark):
+    """Made-up rows whose label follows the route and the lead time; held-out rows must rank far better than chance."""
+    rows = spark.range(4000).select(
+        F.concat(F.lit("R"), F.col("id") % 5).alias("route"), (F.hash("id") % 100).cast("double").alias("lead_days"), F.rand(3).alias("_u"),
+    )
+    chance = 1 / (1 + F.exp(-(F.when(F.col("route") == "R1", 2.0).otherwise(-1.0) + F.col("lead_days") / 30)))
+    rows = rows.withColumn("label", (F.col("_u") < chance).cast("double"))
+    train, test = rows.randomSplit([0.7, 0.3], seed=7)
+    model = models._classifier(["route"], ["lead_days"], "label").fit(train)
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc >= 0.5
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) >= 0.8
 
 
 def test_demand_forecast_backtest_beats_zero(spark, mid_dir):
@@ -51,10 +53,13 @@ def test_demand_forecast_backtest_beats_zero(spark, mid_dir):
     joined = forecast.join(actual, ["flight_number", "week"], "left").fillna(0.0, subset=["passengers"])
     err = joined.agg(F.avg(F.abs(F.col("forecast_passengers") - F.col("passengers"))), F.avg("passengers")).first()
     assert err[0] is not None and err[0] <= err[1]
+    routes = history.select("route").distinct().count()
+    assert forecast.count() == 8 * routes > 0
 
 
 def test_delay_risk_scores(spark, mid_dir):
-    scored = jobs.delay_risk_model(spark, mid_dir)
+    scored = jobs.delay_risk_model(spark, mid_dir).cache()
+    assert scored.count() > 0
     assert scored.where((F.col("delay_probability") < 0) | (F.col("delay_probability") > 1)).count() == 0
 
 
