@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from skyledger.llm import words
 from skyledger.llm.batches import with_arrow_columns
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 """Distinct words whose ids a Python process remembers; beyond that it starts anew."""
 _GROUP = 200
+_MARK = b"|"
+_SMALL = "abcdefghijklmnopqrstuvwxyz"
 
 
 class WordEncoder:
     """Encodes texts piece by piece for tokenizers that drop white space, so that each distinct word is encoded once.
 
-    The result is that of encoding the whole text: no token, normalisation or merge reaches across a space.
+    The result is that of encoding the whole text: no token, normalisation or merge reaches across a space. Where the
+    tokenizer takes no notice of case, words that differ in the case of A-Z are one.
     """
 
     def __init__(self, path: str):
@@ -31,28 +34,44 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode words many at a time. Each token's place tells which word it belongs to."""
-        groups = [new[i : i + _GROUP] for i in range(0, len(new), _GROUP)]
-        found = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
-        for group, encoded in zip(groups, found):
-            places = np.array([start for start, _ in encoded.offsets], np.int64)
-            ends = 4 * np.searchsorted(places, np.cumsum([len(word) + 1 for word in group]))
-            data, start = np.array(encoded.ids, np.uint32).tobytes(), 0
-            for word, end in zip(group, ends.tolist()):
-                self.known[word] = data[start:end]
-                start = end
+        self.known: dict[bytes, bytes] = {}
+        small, large, mark = self._ids([_SMALL, _SMALL.upper(), _MARK.decode()])
+        self.ignores_case = np.array_equal(small, large)
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Encode words many at a time, with a mark between them whose id shows where each word's ids end."""
+        alone = [word for word in new if self.mark is None or _MARK in word]
+        for word, ids in zip(alone, self._ids([word.decode() for word in alone])):
+            self.known[word] = ids.tobytes()
+        rest = list(new.difference(alone))
+        groups = [rest[i : i + _GROUP] for i in range(0, len(rest), _GROUP)]
+        between = b" " + _MARK + b" "
+        for group, ids in zip(groups, self._ids([between.join(group).decode() for group in groups])):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, [*np.flatnonzero(ids == self.mark).tolist(), len(ids)], strict=True):
+                self.known[word] = data[4 * start : 4 * end]
+                start = end + 1
+
+    def _words(self, text: str) -> list[bytes]:
+        data = text.encode()
+        # Some letters join with an accent after them (U+0300 to U+037F, first bytes CC and CD) in one case only.
+        if self.ignores_case and b"\xcc" not in data and b"\xcd" not in data:
+            data = data.lower()
+        return data.split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {word for text in pieces for word in text if word not in self.known}
+        pieces = [self._words(text) for text in texts]
+        words_here = set().union(*pieces)
+        new = words_here.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = {word for text in pieces for word in text}
-        self._learn(list(new))
+            new = words_here
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
 
 
