@@ -602,15 +602,16 @@ def streaming_checkin_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Running check-in counts per flight from the landed check-in files read as a stream."""
     root = new_run_dir(spark, "checkin-counts")
     source = silver.silver_check_in(stream_parquet(spark, RawFeeds(spark, raw_dir).path("raw_check_in")))
-    state.upsert_state_stream(state.checkin_pair_state(source), f"{root}/state", f"{root}/_checkpoint").awaitTermination()
-    return state.checkin_counts(state.latest_state(spark, f"{root}/state", ["flight_id", "booking_id"]))
+    keys = ["flight_id", "booking_id"]
+    state.upsert_state_stream(state.checkin_pair_state(source), keys, f"{root}/state", f"{root}/_checkpoint").awaitTermination()
+    return state.checkin_counts(state.latest_state(spark, f"{root}/state", keys))
 
 
 def streaming_latest_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each flight's latest status, maintained from the landed update files read as a stream."""
     root = new_run_dir(spark, "latest-status")
     source = silver.silver_updates(stream_parquet(spark, RawFeeds(spark, raw_dir).path("raw_updates")))
-    state.upsert_state_stream(state.latest_status_state(source), f"{root}/state", f"{root}/_checkpoint").awaitTermination()
+    state.upsert_state_stream(state.latest_status_state(source), ["flight_id"], f"{root}/state", f"{root}/_checkpoint").awaitTermination()
     return state.latest_status_table(state.latest_state(spark, f"{root}/state", ["flight_id"]))
 
 

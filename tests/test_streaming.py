@@ -116,10 +116,33 @@ def test_stateful_counts_survive_a_restart(spark, small_dir, scratch_dir):
 
     def run():
         source = silver.silver_check_in(stream_parquet(spark, f"{small_dir}/raw_check_in.parquet"))
-        state.upsert_state_stream(state.checkin_pair_state(source), out, cp).awaitTermination()
-        return spark_rows(state.checkin_counts(state.latest_state(spark, out, ["flight_id", "booking_id"])))
+        keys = ["flight_id", "booking_id"]
+        state.upsert_state_stream(state.checkin_pair_state(source), keys, out, cp).awaitTermination()
+        return spark_rows(state.checkin_counts(state.latest_state(spark, out, keys)))
 
     first = run()
-    batches = sorted(os.listdir(out))
+    batches = sorted(os.listdir(f"{out}/changes"))
     assert run() == first
-    assert sorted(os.listdir(out)) == batches
+    assert sorted(os.listdir(f"{out}/changes")) == batches
+
+
+def test_snapshots_stand_in_for_older_changes(spark, scratch_dir, monkeypatch):
+    """Five made-up files, one micro-batch each, with a snapshot after every second."""
+    from skyledger.streaming import state
+
+    monkeypatch.setattr(state, "SNAPSHOT_EVERY", 2)
+    source, out = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "kept-state")
+    for day in range(5):
+        rows = [("F1", "1", dt.datetime(2026, 1, 1 + day)), ("F1", str(10 + day), None), (None, None, None)]
+        spark.createDataFrame(rows, "flight_id string, booking_id string, check_in_date timestamp").coalesce(1).write.mode("append").parquet(source)
+    files = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", 1).parquet(source)
+    keys = ["flight_id", "booking_id"]
+    state.upsert_state_stream(state.checkin_pair_state(files), keys, out, os.path.join(scratch_dir, "kept-cp")).awaitTermination()
+    assert {name for name in os.listdir(f"{out}/snapshots") if "=" in name} == {"batch_id=1", "batch_id=3"}
+
+    latest = state.latest_state(spark, out, keys)
+    assert {(r.flight_id, r.booking_id): r.check_ins for r in latest.collect()} == {
+        ("F1", "1"): 5, (None, None): 5, **{("F1", str(10 + day)): 1 for day in range(5)},
+    }
+    read = {name for path in latest.inputFiles() for name in path.split("/") if name in ("changes", "snapshots")}
+    assert read == {"changes", "snapshots"}
