@@ -27,7 +27,9 @@ CELL = 0.45
 """Distance of projected unit vectors that is one unit of the lattice. With these settings, of pairs with a cosine of
 0.93 at least 99 in 100 meet, and of unrelated pairs 2 in 100."""
 BLOCK_VECTORS = 5_000
-"""Vectors of a cell that a task holds at once."""
+"""Vectors living in a cell that a task compares with as many that look there at once."""
+GROUP = ["_cell", "_living_block", "_looking_block"]
+"""What rows have in common that a task compares with each other."""
 _PAIRS_AT_ONCE = 1 << 20
 
 NEIGHBOURS = np.array(
@@ -105,12 +107,12 @@ def _look_up(vectors: pa.Array) -> dict[str, pa.Array]:
 
 def _meet(table: pa.Table, most_signs: int) -> Iterator[pa.RecordBatch]:
     """Likely pairs of the vectors that live in a cell with all that look there. A cell's own vectors come first."""
-    cell, block, ids, kind = (table[name].to_numpy() for name in ("_cell", "_block", "_id", "_kind"))
+    ids, kind, *keys = (table[name].to_numpy() for name in ("_id", "_kind", *GROUP))
     signs = np.stack([table[name].to_numpy().view(np.uint64) for name in ("_signs", "_more_signs")], 1)
-    new = np.append(True, (cell[1:] != cell[:-1]) | (block[1:] != block[:-1]))
+    new = np.append(True, np.any([x[1:] != x[:-1] for x in keys], axis=0))
     start = np.flatnonzero(new)[np.cumsum(new) - 1]
     living = np.append(0, np.cumsum(kind == 0))
-    end = np.append(np.flatnonzero(new), len(cell))[np.cumsum(new)]
+    end = np.append(np.flatnonzero(new), len(ids))[np.cumsum(new)]
     guests = np.flatnonzero(kind > 0)
     lo, hi = start[guests], start[guests] + living[end[guests]] - living[start[guests]]
     before = np.cumsum(hi - lo)
@@ -162,20 +164,25 @@ def near_duplicate_vectors(
         "_id", "_signs", "_more_signs", F.xxhash64("_label", "_length", "_cell").alias("_cell"),
         F.when(F.col("_place") < TABLES, 1).otherwise(2).alias("_kind"),
     ), "cells")
-    living = guests.where("_kind = 1")
-    crowded = living.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("_blocks"))
-    living = living.join(crowded, "_cell").withColumns({"_kind": F.lit(0), "_block": F.pmod(F.xxhash64("_id"), "_blocks")})
-    guests = guests.join(crowded, "_cell").withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
-    keys = ["_cell", "_block"]
+    n_blocks = lambda rows: F.ceil(F.count(rows) / BLOCK_VECTORS)
+    crowded = guests.groupBy("_cell").agg(
+        n_blocks(F.when(F.col("_kind") == 1, 1)).alias("_living"), n_blocks(F.lit(1)).alias("_looking")
+    ).where("_living > 0")
+    one_of = lambda blocks: F.pmod(F.xxhash64("_id"), blocks)
+    each_of = lambda blocks: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+    guests = guests.join(crowded, "_cell")
+    living = guests.where("_kind = 1").withColumn("_kind", F.lit(0))
+    living = living.withColumn("_living_block", one_of("_living")).withColumn("_looking_block", each_of("_looking"))
+    guests = guests.withColumn("_looking_block", one_of("_looking")).withColumn("_living_block", each_of("_living"))
     apart = np.arccos(least_cosine) / np.pi
     most_signs = int(128 * apart + 5 * np.sqrt(128 * apart * (1 - apart))) + 1
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, keys):
+        for table in whole_groups(batches, GROUP):
             yield from _meet(table, most_signs)
 
     likely = (
-        living.unionByName(guests).drop("_blocks").repartition(*keys).sortWithinPartitions(*keys, "_kind")
+        living.unionByName(guests).drop("_living", "_looking").repartition(*GROUP).sortWithinPartitions(*GROUP, "_kind")
         .mapInArrow(meet, "a bigint, b bigint").distinct()
     )
     pairs = likely.join(vectors, F.col("a") == F.col("_id")).select("a", "b", F.col("_vector").alias("_first"))

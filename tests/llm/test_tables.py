@@ -124,6 +124,24 @@ def test_near_duplicate_vectors(spark):
     assert all(got[i] == (0, i) for i in (200, 201, 202, 203, 204, 300, 302))
 
 
+def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
+    """A task never holds all vectors that look into a cell, however many near copies there are."""
+    meet = lattice._meet
+
+    def bounded(table, most_signs):
+        keys = [name for name in table.column_names if name == "_cell" or name.endswith("_block")]
+        assert max(table.group_by(keys).aggregate([([], "count_all")])["count_all"].to_pylist(), default=0) < 150
+        return meet(table, most_signs)
+
+    monkeypatch.setattr(lattice, "_meet", bounded)
+    monkeypatch.setattr(lattice, "BLOCK_VECTORS", 30)
+    rng = np.random.default_rng(5)
+    copies = rng.normal(size=32) + 0.001 * rng.normal(size=(300, 32))
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(copies)], "vec_id bigint, embedding array<double>, label int")
+    got = lattice.near_duplicate_vectors(frame).collect()
+    assert len(got) == 300 and {(r.n_links, r.component_id) for r in got} == {(299, 0)}
+
+
 def test_personal_data_and_language_and_quality(docs, spark):
     people = spark.createDataFrame([(1, "mail a1@b.example.com"), (2, None), (3, "A1@B.example.com and c2@b.example.com")], "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in surrogates.replace_personal_data(people, b"key").collect()}
