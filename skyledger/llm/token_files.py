@@ -38,6 +38,7 @@ class WordEncoder:
         small, large, mark = self._ids([_SMALL, _SMALL.upper(), _MARK.decode()])
         self.ignores_case = np.array_equal(small, large)
         self.mark = mark[0] if len(mark) == 1 else None
+        self.controls = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -60,7 +61,10 @@ class WordEncoder:
         data = text.encode()
         # Some letters join with an accent after them (U+0300 to U+037F, first bytes CC and CD) in one case only.
         if self.ignores_case and b"\xcc" not in data and b"\xcd" not in data:
-            data = data.lower()
+            small = data.lower()
+            # A control string counts in its own case only.
+            if not any(control in small for control in self.controls):
+                data = small
         return data.split()
 
     def encode(self, texts: list[str]) -> list[bytes]:

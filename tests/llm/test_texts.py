@@ -38,6 +38,12 @@ def test_words_and_shingles_match_a_regular_expression():
         assert np.diff(sets.bounds).tolist() == [len({tuple(x[i : i + 3]) for i in range(max(1, len(x) - 2))} if x else ()) for x in expected]
 
 
+def test_control_strings_in_capitals_are_plain_text():
+    path = jobs.tokenizer_path(jobs.WORD_TOKENIZER)
+    texts = ["Some <|ENDOFTEXT|> Words", "Some <|endoftext|> Words", "x<|EndOfText|>"]
+    assert token_files.WordEncoder(path).encode(texts) == token_files.TextEncoder(path).encode(texts)
+
+
 @pytest.mark.parametrize("window", [1, 2, 4])
 def test_passages_match_a_brute_force_search(window):
     rng = random.Random(window)
