@@ -52,6 +52,7 @@ PATTERNS = {
 }
 """What each kind of entity looks like, in order of precedence. A secret is a key or token in hexadecimal digits."""
 _DIGIT = re.compile(r"\d")
+_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Mention:
 
 
 def mentions(text: str) -> list[Mention]:
-    """Entities in a text, in order and apart from each other."""
+    """Entities in a text, in order and apart from each other. A name found once is one wherever else the text has it."""
     with_digits = _DIGIT.search(text) is not None
     likely = {"email": "@" in text, "name": any(name in text for name in (*TITLES, *_GENDER))}
     found: list[Mention] = []
@@ -85,6 +86,14 @@ def mentions(text: str) -> list[Mention]:
         for mention in new:
             free = free[: mention.start] + "\x00" * (mention.end - mention.start) + free[mention.end :]
         found += new
+    names = {}
+    for m in found:
+        if m.kind in ("given", "surname"):
+            for written in (text[m.start : m.end], text[m.start : m.end].upper()):
+                names.setdefault(written, m)
+    if names:
+        again = (match for match in _WORD.finditer(free) if match[0] in names)
+        found += [Mention(*match.span(), names[match[0]].kind, names[match[0]].value) for match in again]
     return sorted(found, key=lambda m: m.start)
 
 
@@ -170,7 +179,8 @@ def _redraws(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates for the personal data in its texts, and ``n_replaced``, the number of places changed.
 
-    Finds e-mail addresses, IP addresses, card and phone numbers, secret tokens, and names after a form of address or a common given name.
+    Finds e-mail addresses, IP addresses, card and phone numbers, secret tokens, and names after a form of address or a common given name,
+    which are then replaced in the rest of their text too.
     The same key gives the same surrogates, except where a larger corpus makes some draw again. A NULL text stays NULL.
     """
     def find():

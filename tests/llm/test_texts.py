@@ -38,6 +38,14 @@ def test_words_and_shingles_match_a_regular_expression():
         assert np.diff(sets.bounds).tolist() == [len({tuple(x[i : i + 3]) for i in range(max(1, len(x) - 2))} if x else ()) for x in expected]
 
 
+def test_names_are_replaced_wherever_the_text_has_them():
+    text = "Smith rang. Mr Smith came, and SMITH's friend Anna Jones knows Smithson. Anna left; a smith stayed."
+    stand_ins = {"smith": "vinrosba", "jones": "kulamer", "Anna": "Emma"}
+    assert surrogates.replace(text, lambda kind, value: stand_ins[value]) == (
+        "Vinrosba rang. Mr Vinrosba came, and VINROSBA's friend Emma Kulamer knows Smithson. Emma left; a smith stayed.", 6
+    )
+
+
 def test_control_strings_in_capitals_are_plain_text():
     path = jobs.tokenizer_path(jobs.WORD_TOKENIZER)
     texts = ["Some <|ENDOFTEXT|> Words", "Some <|endoftext|> Words", "x<|EndOfText|>"]
