@@ -176,7 +176,7 @@ def _redraws(entities: DataFrame, key: bytes) -> DataFrame:
         taken, attempt = taken.union(good.select("kind", "made")), attempt + 1
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates for the personal data in its texts, and ``n_replaced``, the number of places changed.
 
     Finds e-mail addresses, IP addresses, card and phone numbers, secret tokens, and names after a form of address or a common given name,
@@ -192,13 +192,15 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             return {"_found": pa.array([[{"kind": k, "value": v} for k, v in row] for row in found], kind)}
         return of
 
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    # What a text holds depends on the text alone, so its hash leads back to it. Texts with the same hash share their redraws.
+    text_hash = F.xxhash64(text_col)
+    texts = docs.select(text_hash.alias("_hash"), F.col(text_col).alias("_text"))
     found = with_arrow_columns(texts, "_found array<struct<kind: string, value: string>>", find).drop("_text")
-    found = saved(found.select("_id", F.explode("_found").alias("_entity")).select("_id", "_entity.*"), "entities")
+    found = saved(found.select("_hash", F.explode("_found").alias("_entity")).select("_hash", "_entity.*"), "entities")
     again = saved(_redraws(found.select("kind", "value").distinct(), key), "redraws")
     entity = F.concat_ws(" ", "kind", "value")
-    per_doc = saved(
-        found.join(again, ["kind", "value"]).groupBy("_id").agg(
+    per_text = saved(
+        found.join(again, ["kind", "value"]).groupBy("_hash").agg(
             F.map_from_entries(F.collect_set(F.struct(entity.alias("entity"), "attempt"))).alias("_attempts")
         ),
         "redraws",
@@ -214,5 +216,5 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             return {text_col: pa.array([t for t, _ in out], pa.string()), "n_replaced": pa.array([n for _, n in out], pa.int64())}
         return of
 
-    rows = docs.join(per_doc, docs[id_col] == per_doc["_id"], "left").drop("_id")
+    rows = docs.join(per_text, text_hash == per_text["_hash"], "left").drop("_hash")
     return with_arrow_columns(rows, f"`{text_col}` string, n_replaced bigint", change).drop("_attempts")

@@ -142,6 +142,14 @@ def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
     assert len(got) == 300 and {(r.n_links, r.component_id) for r in got} == {(299, 0)}
 
 
+def test_surrogates_differ_in_documents_without_an_id(spark):
+    """So many surnames that some have to draw again."""
+    names = [f"Q{a}{b}" for a in "abcdefghijklmnopq" for b in "abcdefghijklmnopqr"]
+    people = spark.createDataFrame([(None, f"Mr {name} came") for name in names], "doc_id bigint, text string")
+    got = [r.text for r in surrogates.replace_personal_data(people, b"key").collect()]
+    assert len(got) == len(set(got)) == len(names)
+
+
 def test_personal_data_and_language_and_quality(docs, spark):
     people = spark.createDataFrame([(1, "mail a1@b.example.com"), (2, None), (3, "A1@B.example.com and c2@b.example.com")], "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in surrogates.replace_personal_data(people, b"key").collect()}
