@@ -129,16 +129,16 @@ def _likely(table: pa.Table, least: float) -> tuple[list[int], list[int]]:
     Two texts may meet in several buckets. Only that of their first common band reports them.
     """
     ids, groups, block = (table[name].to_numpy() for name in ("rep", "_group", "_block"))
-    band, low, high = (table[name][0].as_py() for name in ("_band", "_low_block", "_high_block"))
+    key, low, high = (table[name][0].as_py() for name in ("_key", "_low_block", "_high_block"))
     sketch = np.frombuffer(b"".join(table["_sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    bands = table["_bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     right = np.flatnonzero(block == high)
     a, b = [], []
     for i in np.flatnonzero(block == low):
         others = right[(groups[right] != groups[i]) & ((ids[right] > ids[i]) | (low != high))]
-        same = sketch[others] == sketch[i]
-        near = same.mean(1) >= least
-        first = same[near].reshape(-1, BANDS, BAND_ROWS).all(2).argmax(1)
-        found = ids[others[near][first == band]].tolist()
+        others = others[(sketch[others] == sketch[i]).mean(1) >= least]
+        first = (bands[others] == bands[i]).argmax(1)
+        found = ids[others[bands[i, first] == key]].tolist()
         a += [int(ids[i])] * len(found)
         b += found
     return a, b
@@ -183,7 +183,7 @@ def near_duplicate_groups(
     same_set = (signed["_set"] == classes["_set"])
     reps = signed.join(classes, same_set & (F.col("_id") == F.col("rep"))).select("rep", "n_shingles", "_bands", "_sketch")
 
-    banded = reps.select("rep", "n_shingles", F.posexplode("_bands").alias("_band", "_key"))
+    banded = reps.select("rep", "n_shingles", F.explode("_bands").alias("_key"))
     crowded = banded.groupBy("_key").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     buckets = saved(banded.join(crowded, "_key"), "buckets")
     in_buckets = buckets.select(F.col("rep").alias("_id")).distinct()
@@ -204,16 +204,16 @@ def near_duplicate_groups(
 
     groups = connected_components(links)
     members = buckets.join(groups, F.col("rep") == F.col("node"), "left").select(
-        "_key", "_band", "rep", "_size", F.coalesce("component_id", "rep").alias("_group")
+        "_key", "rep", "_size", F.coalesce("component_id", "rep").alias("_group")
     )
     divided = members.groupBy("_key").agg(F.min("_group").alias("_from"), F.max("_group").alias("_to")).where("_from < _to")
     n_blocks = F.ceil(F.col("_size") / BLOCK_TEXTS)
     members = (
         members.join(divided, "_key").withColumn("_block", F.pmod(F.xxhash64("rep"), n_blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1)))
-        .join(reps.select("rep", "_sketch"), "rep")
-        .select("_key", "_band", F.least("_block", "_other").alias("_low_block"),
-                F.greatest("_block", "_other").alias("_high_block"), "_block", "rep", "_group", "_sketch")
+        .join(reps.select("rep", "_bands", "_sketch"), "rep")
+        .select("_key", F.least("_block", "_other").alias("_low_block"),
+                F.greatest("_block", "_other").alias("_high_block"), "_block", "rep", "_group", "_bands", "_sketch")
     )
     likely = saved(_likely_pairs(members, percent / 100 - LIKELY), "likely-pairs")
     more = _check(likely, texts, shingle_words, percent)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import chat, contamination, jobs, lattice, quality, surrogates, token_files, words
+from skyledger.llm import chat, contamination, jobs, lattice, minhash, quality, surrogates, token_files, words
 
 PIECES = ["ab", "cd", "É", "ef", "g1", "H", "zz", " ", "  ", "\n", "\t", "-", ",", "\x00", "\x1f", "\x85", "漢", "<|", "|>", "'s", "́"]
 
@@ -52,6 +52,21 @@ def test_control_strings_in_capitals_are_plain_text():
     assert token_files.WordEncoder(path).encode(texts) == token_files.TextEncoder(path).encode(texts)
 
 
+def test_likely_pairs_are_reported_in_their_first_common_bucket():
+    """The two signatures agree in the bytes that are kept, but the texts don't share the first band's bucket."""
+    shared = list(range(2, minhash.BANDS + 1))
+    sketch = bytes(minhash.BANDS * minhash.BAND_ROWS)
+    found = []
+    for band, key in enumerate(shared, 1):
+        rows = [
+            {"rep": rep, "_group": rep, "_block": 0, "_low_block": 0, "_high_block": 0, "_band": band, "_key": key,
+             "_bands": [first, *shared], "_sketch": sketch}
+            for rep, first in ((5, 100), (6, 101))
+        ]
+        found += zip(*minhash._likely(pa.Table.from_pylist(rows), 0.7))
+    assert found == [(5, 6)]
+
+
 @pytest.mark.parametrize("window", [1, 2, 4])
 def test_passages_match_a_brute_force_search(window):
     rng = random.Random(window)
