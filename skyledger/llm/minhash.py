@@ -30,8 +30,8 @@ BAND_ROWS = 7
 """Texts with a similarity of 0.85 share no band in one of a million cases, those of 0.8 in one of five thousand."""
 BLOCK_TEXTS = 2_000
 """Texts of a bucket that a task compares with as many others at once."""
-LIKELY = 0.07
-"""Signatures may show a similarity so much too low for a link before its full sets are left unread (three standard deviations)."""
+LIKELY = 0.13
+"""Signatures may show a similarity so much too low for a link before its full sets are left unread (five standard deviations)."""
 
 
 def _first(x: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -46,6 +47,14 @@ def test_names_are_replaced_wherever_the_text_has_them():
     )
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_signatures_rule_out_no_more_links_than_the_bands_miss(similarity):
+    n = minhash.BANDS * minhash.BAND_ROWS
+    least = math.ceil(n * (similarity - minhash.LIKELY))
+    ruled_out = sum(math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(least))
+    assert ruled_out < (1 - similarity**minhash.BAND_ROWS) ** minhash.BANDS
+
+
 def test_control_strings_in_capitals_are_plain_text():
     path = jobs.tokenizer_path(jobs.WORD_TOKENIZER)
     texts = ["Some <|ENDOFTEXT|> Words", "Some <|endoftext|> Words", "x<|EndOfText|>"]
