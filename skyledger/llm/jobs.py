@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.context import new_run_dir
-from skyledger.llm import chat, contamination, language, lattice, minhash, mixing, quality, surrogates, token_files, urls
+from skyledger.llm import byte_pairs, chat, contamination, language, lattice, minhash, mixing, quality, spelling, surrogates, token_files, urls, whitening
 from skyledger.llm.batches import with_arrow_columns
 from skyledger.sources.feeds import table_path
 
@@ -32,6 +32,9 @@ URL_RULES = [
 SOURCE_WEIGHTS = (5, 2, 1)
 WORD_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+"""How texts are cut before ``BYTE_RANKS`` applies."""
 END_ID = 2
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "not a secret").encode()
 """Set the environment variable of this name, and keep it, for surrogates that nobody else can derive."""
@@ -130,6 +133,18 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode the documents by byte pairs, decode the ids again, and list digests of both."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = (tokenizer_path(BYTE_RANKS), BYTE_PATTERN)
+    encoded = byte_pairs.encode_texts(docs, *vocabulary).select("doc_id", "token_ids")
+    decoded = byte_pairs.decode_ids(encoded, *vocabulary)
+    return decoded.select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -159,3 +174,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.93 or more."""
     return lattice.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the four directions in which embeddings differ most, scaled to unit variance."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    rows = whitening.whiten(vectors, whitening.fit_whitening(vectors))
+    rows = rows.select("*", F.posexplode("whitened").alias("_place", "_whitened"))
+    return rows.select(
+        "vec_id", (F.col("_place") + 1).alias("component"), F.col("fitted").alias("n"), "deviation",
+        F.col("_whitened").alias("whitened"), F.get("explained", "_place").alias("explained"), "identity_error",
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of the documents' texts, with the more frequent word that each is a variant of."""
+    return spelling.group_variants(spelling.count_words(docs))

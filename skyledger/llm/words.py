@@ -45,13 +45,13 @@ class Words:
     bounds: np.ndarray
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``BLOCK_BYTES`` of text and ``BLOCK_ROWS`` rows, one row at least."""
+def blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES, most_rows: int = BLOCK_ROWS) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``most_bytes`` of text and ``most_rows`` rows, one row at least."""
     _, offsets = text_bytes(texts)
     start, rows = 0, len(texts)
     while start < rows:
-        end = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, side="right")) - 1
-        end = min(max(end, start + 1), start + BLOCK_ROWS, rows)
+        end = int(np.searchsorted(offsets, offsets[start] + most_bytes, side="right")) - 1
+        end = min(max(end, start + 1), start + most_rows, rows)
         yield start, end
         start = end
 
