@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,9 +21,18 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"k":'), text, F.lit(',"z":0}'))
 
 
+def parse_json(text: Column | str) -> Column:
+    """Variant of a JSON text; NULL when it does not parse. An object may repeat a name, and then the last value counts.
+
+    The parser takes that rule from a session setting, which is set here because expressions have no option for it.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(_col(text))
+
+
 def parse_wrapped(text: Column | str) -> Column:
     """Variant of the wrapper object around the text; NULL when the wrapper does not parse."""
-    return F.try_parse_json(_wrapped(_col(text)))
+    return parse_json(_wrapped(_col(text)))
 
 
 def is_complete_json(text: Column | str, wrapped_parse: Column | None = None) -> Column:

@@ -534,6 +534,13 @@ def rebooking_options(spark: SparkSession, raw_dir: str) -> DataFrame:
     return disruptions.rebooking_options(quality.deduplicate_bookings(v.raw.bookings, v.payments), v.schedule, load, v.updates)
 
 
+def stranded_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Passengers of cancelled flights for whom no later flight has a seat left, per airport and day."""
+    v = _views(spark, raw_dir)
+    load = flights.flight_load_factor(v.raw.flights, v.bookings)
+    return disruptions.stranded_passengers(quality.deduplicate_bookings(v.raw.bookings, v.payments), v.schedule, load, v.updates)
+
+
 def raw_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Total and dropped rows per raw feed under the silver required-field rules."""
     raw = RawFeeds(spark, raw_dir)

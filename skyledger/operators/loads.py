@@ -5,8 +5,9 @@ whose key is not in the source, plus all source rows). Two ways to store the res
 
 * ``merge_into_partitions`` (used by the warehouse): the table is partitioned and only the partitions
   the merge touches are rewritten, with dynamic partition overwrite; the cost follows the size of the
-  change, not of the table. Repeating an interrupted merge rewrites the same partitions with the same
-  rows.
+  change, not of the table. The merged partitions are written and recorded beside the table before it is
+  touched. Spark replaces partitions one after another, so a stopped merge leaves some of them old or gone;
+  the next merge or ``read_merged`` finishes it from the record.
 * ``load_upsert``: the whole merged table is written as a new version folder ``<table>/v=<n>`` that
   becomes current only once recorded in ``<table>/_versions``, so a failed write never exposes half a
   table. Suited to small tables and to first loads.
@@ -17,7 +18,8 @@ same work in place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -156,6 +158,38 @@ def _contents(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), rows.alias("_rows"))
 
 
+def _record_path(path: str) -> str:
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/_merges/{name}"
+
+
+def _record(spark: SparkSession, path: str, merge: str, rows: str | None, done: bool) -> None:
+    entry = spark.createDataFrame([(merge, rows, done)], "merge string, rows string, done boolean")
+    entry.coalesce(1).write.mode("append").parquet(_record_path(path))
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite the partitions that ``rows`` name. One that is to be empty comes as a row of NULLs but for its name."""
+    kept = rows.where("_kept").drop("_kept")
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    emptied = rows.groupBy(partition_col).agg(F.bool_or("_kept").alias("_any")).where("not _any")
+    for value, _ in emptied.toLocalIterator():
+        kept.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+
+
+def read_merged(spark: SparkSession, path: str, partition_col: str) -> DataFrame | None:
+    """The partitioned table at ``path``, after finishing a merge that was stopped; None if its first load never ended."""
+    log = read_if_exists(spark, _record_path(path))
+    if log is not None:
+        open_ = log.groupBy("merge").agg(F.max("rows").alias("rows"), F.bool_or("done").alias("done")).where("not done").collect()
+        for merge, rows, _ in open_:
+            if rows is None:
+                return None
+            _replace_partitions(spark.read.parquet(rows), path, partition_col)
+            _record(spark, path, merge, rows, True)
+    return read_if_exists(spark, path)
+
+
 def merge_into_partitions(
     spark: SparkSession,
     source: DataFrame,
@@ -176,30 +210,80 @@ def merge_into_partitions(
     is left with an empty file. Partition values must be plain text, such as months.
     """
     source = source.withColumn(partition_col, partition_expr)
-    target = read_if_exists(spark, path)
+    target = read_merged(spark, path, partition_col)
     if target is None:
-        source.write.partitionBy(partition_col).parquet(path)
+        first = uuid.uuid4().hex
+        _record(spark, path, first, None, False)
+        source.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        _record(spark, path, first, None, True)
         return
     source = _written(source.select(*target.columns), "merge-source")
-    columns = [c for c in target.columns if c != partition_col]
 
-    def on(left: DataFrame, right: DataFrame, nulls_match: bool = whole_table) -> Column:
-        return _same_key(left, right, keys) if nulls_match else reduce(and_, (left[k] == right[k] for k in keys))
+    def on(left: DataFrame, right: DataFrame) -> Column:
+        return _same_key(left, right, keys) if whole_table else reduce(and_, (left[k] == right[k] for k in keys))
 
     present = source.select(*keys).distinct()
-    before = _contents(target.join(present, on(target, present), "left_semi"), keys, columns)
-    after = _contents(source, keys, columns)
+    before = _contents(target.join(present, on(target, present), "left_semi"), keys, _values(target, partition_col))
+    after = _contents(source, keys, _values(target, partition_col))
     same = on(after, before) & (after["_n"] == before["_n"]) & (after["_rows"] == before["_rows"])
     changed = _written(after.join(before, same, "left_anti").select(*keys), "merge-keys")
-    if changed.isEmpty():
-        return
+    if not changed.isEmpty():
+        plan_replacement(target, source, changed, path, partition_col, on)
+        read_merged(spark, path, partition_col)
 
-    new_rows = source.join(changed, on(source, changed, True), "left_semi")
+
+def _values(table: DataFrame, partition_col: str) -> list[str]:
+    return [c for c in table.columns if c != partition_col]
+
+
+def plan_replacement(
+    target: DataFrame, source: DataFrame, changed: DataFrame, path: str, partition_col: str,
+    on: Callable[[DataFrame, DataFrame], Column],
+) -> None:
+    """Write and record what ``read_merged`` then puts in place: the partitions that hold rows of the ``changed`` keys, with the
+    source's rows for these keys. ``on`` says which rows of the table have a changed key."""
+    spark, keys = target.sparkSession, changed.columns
+    new_rows = source.join(changed, _same_key(source, changed, keys), "left_semi")
     old_places = target.join(changed, on(target, changed), "left_semi").select(partition_col)
     touched = _written(new_rows.select(partition_col).union(old_places).distinct(), "merge-partitions")
     affected = target.join(touched, partition_col, "left_semi")
-    merged = _written(affected.join(changed, on(affected, changed), "left_anti").unionByName(new_rows), "merged")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    emptied = touched.join(merged.select(partition_col).distinct(), partition_col, "left_anti")
-    for (value,) in emptied.toLocalIterator():
-        merged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+    merged = affected.join(changed, on(affected, changed), "left_anti").unionByName(new_rows)
+    marks = touched.select(*(F.col(c) if c == partition_col else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns))
+    rows = merged.withColumn("_kept", F.lit(True)).unionByName(marks.withColumn("_kept", F.lit(False)))
+    merge, place = uuid.uuid4().hex, new_run_dir(spark, "merged")
+    rows.write.parquet(place)
+    _record(spark, path, merge, place, False)
+
+
+def repair_table(
+    spark: SparkSession, full: DataFrame, path: str, key: str, partition_col: str, partition_expr: Column, key_ranges: int = 4096,
+) -> tuple[DataFrame, DataFrame]:
+    """Make the table at ``path`` equal to ``full``, and return the old and the new rows of every key that differed.
+
+    Both sides are first summed up by ranges of keys (by the key's hash), a count and a sum of row hashes each. Only ranges that
+    differ are compared key by key, and only partitions with a differing key are rewritten. Rows without a key are one group.
+    """
+    full = _written(full.withColumn(partition_col, partition_expr), "repair-full")
+    target = read_merged(spark, path, partition_col)
+    if target is None:
+        merge_into_partitions(spark, full, path, [key], partition_col, F.col(partition_col), True)
+        return full.limit(0), full
+    columns = _values(target, partition_col)
+    key_range = F.pmod(F.xxhash64(key), F.lit(key_ranges)).alias("_range")
+    full = full.select(*target.columns)
+
+    def differing(old: DataFrame, new: DataFrame, by: str) -> DataFrame:
+        sides = _contents(old, [by], columns).withColumn("_side", F.lit(1)).unionByName(_contents(new, [by], columns).withColumn("_side", F.lit(2)))
+        same = (F.count(F.lit(1)) == 2) & (F.min("_n") == F.max("_n")) & (F.min("_rows") == F.max("_rows"))
+        return sides.groupBy(by).agg(same.alias("_same")).where("not _same").select(by)
+
+    ranged = [side.select("*", key_range) for side in (target, full)]
+    ranges = _written(differing(*ranged, "_range"), "repair-ranges")
+    old, new = (side.join(ranges, "_range", "left_semi").drop("_range") for side in ranged)
+    changed = _written(differing(old, new, key), "repair-keys")
+    on = lambda left, right: _same_key(left, right, [key])
+    old, new = (_written(side.join(changed, on(side, changed), "left_semi"), "repair-rows") for side in (old, new))
+    if not changed.isEmpty():
+        plan_replacement(target, full, changed, path, partition_col, on)
+        read_merged(spark, path, partition_col)
+    return old, new

@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import loads
@@ -151,12 +151,19 @@ class Warehouse:
     def merge(self, name: str, rows: DataFrame, whole_table: bool = True) -> None:
         """Merge ``rows`` into the merged gold table ``name`` on its key, rewriting only months with changes.
         ``whole_table`` says that ``rows`` are the table's full contents, not an increment."""
+        loads.merge_into_partitions(self.spark, rows, self.path(name), MERGE_KEYS[name], *self._months(name), whole_table)
+
+    def _months(self, name: str) -> tuple[str, Column]:
         part_col, month_of = MERGE_PARTITIONS[name]
-        month = F.coalesce(F.date_format(month_of, "yyyy-MM"), F.lit("unknown"))
-        loads.merge_into_partitions(self.spark, rows, self.path(name), MERGE_KEYS[name], part_col, month, whole_table)
+        return part_col, F.coalesce(F.date_format(month_of, "yyyy-MM"), F.lit("unknown"))
 
     def existing(self, name: str) -> DataFrame | None:
-        return self.read(name) if loads.read_if_exists(self.spark, self.path(name)) is not None else None
+        """The table, or None before its first load; a merge that was stopped is finished first."""
+        if name in MERGED_TABLES:
+            found = loads.read_merged(self.spark, self.path(name), MERGE_PARTITIONS[name][0])
+        else:
+            found = loads.read_if_exists(self.spark, self.path(name))
+        return None if found is None else self.read(name)
 
     def load_gold_flights(self) -> None:
         df = gold.gold_flights(self.read("silver_flight_schedule"), self.read("silver_flights"), self.read("gold_updates"))
@@ -188,6 +195,21 @@ class Warehouse:
             rows = loads.filter_high_water(rows, self.existing("gold_booking"), "booking_date")
         self.merge("gold_booking", rows, whole_table=not incremental)
 
+    def repair_gold_booking(self, full: DataFrame) -> DataFrame:
+        """Bring the gold bookings table up to ``full``, all gold bookings computed anew, and report the bookings that differed.
+
+        Incremental loads miss bookings that arrive late, and leave earlier ones as they were. One row per booking number:
+        ``reason`` (``missing`` or ``outdated``), its rows and its revenue before and after. Bookings without a number are one.
+        """
+        old, new = loads.repair_table(self.spark, full, self.path("gold_booking"), *MERGE_KEYS["gold_booking"], *self._months("gold_booking"))
+        sides = old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
+        rows = lambda is_old: F.count(F.when(F.col("_old") == is_old, 1))
+        revenue = lambda is_old: F.sum(F.when(F.col("_old") == is_old, F.col("flight_price_ils"))).cast("decimal(28,2)")
+        return sides.groupBy("booking_id").agg(
+            F.when(rows(True) == 0, "missing").otherwise("outdated").alias("reason"), rows(True).alias("old_rows"),
+            rows(False).alias("new_rows"), revenue(True).alias("old_revenue"), revenue(False).alias("new_revenue"),
+        )
+
     def refresh(self) -> DataFrame:
         """Run every load in dependency order and return (table_name, rows) for all twelve tables."""
         self.load_silver_payments()

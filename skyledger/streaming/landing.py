@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.json import is_complete_json, json_string_field, parse_wrapped, payload_of
+from skyledger.functions.json import is_complete_json, json_string_field, parse_json, parse_wrapped, payload_of
 from skyledger.sources.feeds import CHECK_IN_SOURCE_FIELDS, UPDATE_SOURCE_FIELDS, Source
 
 # Topics the landing job keeps; anything else is refused as untracked.
@@ -125,7 +125,7 @@ def payload_fields(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Typed view of landed payloads: each wire field read by its exact name into the landed column
     name; absent fields and non-string values are NULL. ``ingestion_timestamp`` comes from the landing
     stamp, not from the payload."""
-    parsed = F.try_parse_json(F.col("payload_json"))
+    parsed = parse_json("payload_json")
     cols = [json_string_field(parsed, wire).alias(name) for wire, name in fields.items()]
     if "ingestion_timestamp" in landed.columns:
         cols.append(F.col("ingestion_timestamp"))
