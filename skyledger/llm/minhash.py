@@ -8,18 +8,19 @@ Groups of near copies can be large, so candidates are not all paired up:
 
 1. Texts with the same set are one class, and go on as one.
 2. In each bucket, every text is compared with the one that shares most buckets with others. That links nearly all.
-3. What a bucket still has in different groups is compared pair by pair on its signatures, in blocks of bounded size, and
-   likely links are checked on the full sets.
+3. What a bucket still has in different groups is compared pair by pair on its signatures, in blocks of bounded size. Texts with
+   a likely link meet again with their full sets, and one link between two groups is enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm import words
 from skyledger.llm.batches import whole_groups, with_arrow_columns
@@ -30,6 +31,8 @@ BAND_ROWS = 7
 """Texts with a similarity of 0.85 share no band in one of a million cases, those of 0.8 in one of five thousand."""
 BLOCK_TEXTS = 2_000
 """Texts of a bucket that a task compares with as many others at once."""
+BLOCK_SHINGLES = 2_000_000
+"""Shingles of these texts, so that few long ones fill a block as well."""
 LIKELY = 0.13
 """Signatures may show a similarity so much too low for a link before its full sets are left unread (five standard deviations)."""
 
@@ -86,6 +89,14 @@ def _describe(texts: pa.Array, width: int) -> dict[str, pa.Array]:
     }
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of ``percent`` or more."""
+    together = np.concatenate([x, y])
+    together.sort(kind="stable")
+    common = np.count_nonzero(together[1:] == together[:-1])
+    return 100 * common >= percent * (len(together) - common)
+
+
 def _is_similar(first: pa.Array, second: pa.Array, width: int, percent: int) -> np.ndarray:
     """Which pairs of texts have a Jaccard similarity of ``percent`` or more."""
     sides = []
@@ -102,11 +113,7 @@ def _is_similar(first: pa.Array, second: pa.Array, width: int, percent: int) ->
     out = np.zeros(len(first), bool)
     (a, a_bounds, a_of), (b, b_bounds, b_of) = sides
     for pair, (i, j) in enumerate(zip(a_of, b_of)):
-        x, y = a[a_bounds[i] : a_bounds[i + 1]], b[b_bounds[j] : b_bounds[j + 1]]
-        together = np.concatenate([x, y])
-        together.sort(kind="stable")
-        common = np.count_nonzero(together[1:] == together[:-1])
-        out[pair] = 100 * common >= percent * (len(together) - common)
+        out[pair] = _similar(a[a_bounds[i] : a_bounds[i + 1]], b[b_bounds[j] : b_bounds[j + 1]], percent)
     return out
 
 
@@ -123,43 +130,74 @@ def _check(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return both.mapInArrow(run, "a bigint, b bigint")
 
 
-def _likely(table: pa.Table, least: float) -> tuple[list[int], list[int]]:
-    """Pairs of two blocks' texts that are in different groups and whose signatures agree enough.
+_MEETING = ["_key", "_low_block", "_high_block"]
+"""What rows have in common that a task compares with each other."""
+
+
+def _likely(table: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text of the first block with those of the second that are in other groups and whose signatures agree enough, best first.
 
     Two texts may meet in several buckets. Only that of their first common band reports them.
     """
     ids, groups, block = (table[name].to_numpy() for name in ("rep", "_group", "_block"))
-    key, low, high = (table[name][0].as_py() for name in ("_key", "_low_block", "_high_block"))
+    key, low, high = (table[name][0].as_py() for name in _MEETING)
     sketch = np.frombuffer(b"".join(table["_sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
     bands = table["_bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     right = np.flatnonzero(block == high)
-    a, b = [], []
     for i in np.flatnonzero(block == low):
         others = right[(groups[right] != groups[i]) & ((ids[right] > ids[i]) | (low != high))]
-        others = others[(sketch[others] == sketch[i]).mean(1) >= least]
+        agreeing = (sketch[others] == sketch[i]).mean(1)
+        others = others[np.argsort(-agreeing, kind="stable")][: np.count_nonzero(agreeing >= least)]
         first = (bands[others] == bands[i]).argmax(1)
-        found = ids[others[bands[i, first] == key]].tolist()
-        a += [int(ids[i])] * len(found)
-        b += found
-    return a, b
+        others = others[bands[i, first] == key]
+        if len(others):
+            yield int(i), others
+
+
+def _involved(table: pa.Table, least: float) -> pa.Table:
+    """The rows of two blocks that are in any likely pair."""
+    keep = np.zeros(len(table), bool)
+    for i, others in _likely(table, least):
+        keep[i] = keep[others] = True
+    return table.filter(pa.array(keep))
+
+
+def _joining_links(table: pa.Table, least: float, width: int, percent: int) -> pa.Table:
+    """Links between texts of two blocks, confirmed on full sets. Groups that a link has joined need no other one."""
+    ids, texts = table["rep"].to_numpy(), table["_text"].combine_chunks()
+    leads_to = {group: group for group in table["_group"].to_pylist()}
+    groups, sets, pairs = table["_group"].to_pylist(), [], []
+
+    def joined(group: int) -> int:
+        while leads_to[group] != group:
+            leads_to[group] = group = leads_to[leads_to[group]]
+        return group
+
+    for start, end in words.blocks(texts):
+        found = words.shingle_sets(words.split_words(texts.slice(start, end - start), words.SPACE), width)
+        sets += np.split(found.hashes, found.bounds[1:-1])
+    for i, others in _likely(table, least):
+        for j in others.tolist():
+            a, b = joined(groups[i]), joined(groups[j])
+            if a != b and _similar(sets[i], sets[j], percent):
+                leads_to[a] = b
+                pairs.append((ids[i], ids[j]))
+    found = np.array(pairs, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0].copy(), "b": found[:, 1].copy()})
 
 
-def _likely_pairs(members: DataFrame, least: float) -> DataFrame:
-    keys = ["_key", "_low_block", "_high_block"]
+def _by_meeting(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """What ``compare`` returns for the rows of each pair of blocks that meet in a bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, keys):
-            columns = [table[name].to_numpy() for name in keys]
+        for table in whole_groups(batches, _MEETING):
+            columns = [table[name].to_numpy() for name in _MEETING]
             change = np.flatnonzero(np.any([x[1:] != x[:-1] for x in columns], axis=0)) + 1
             edges = [0, *change.tolist(), len(table)]
-            a, b = [], []
             for start, end in zip(edges[:-1], edges[1:]):
-                pairs = _likely(table.slice(start, end - start), least)
-                a += pairs[0]
-                b += pairs[1]
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                yield from compare(table.slice(start, end - start)).to_batches()
 
-    return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a bigint, b bigint")
+    return rows.repartition(*_MEETING).sortWithinPartitions(*_MEETING).mapInArrow(run, schema)
 
 
 def near_duplicate_groups(
@@ -184,7 +222,7 @@ def near_duplicate_groups(
     reps = signed.join(classes, same_set & (F.col("_id") == F.col("rep"))).select("rep", "n_shingles", "_bands", "_sketch")
 
     banded = reps.select("rep", "n_shingles", F.explode("_bands").alias("_key"))
-    crowded = banded.groupBy("_key").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    crowded = banded.groupBy("_key").agg(F.count(F.lit(1)).alias("_size"), F.sum("n_shingles").alias("_load")).where("_size > 1")
     buckets = saved(banded.join(crowded, "_key"), "buckets")
     in_buckets = buckets.select(F.col("rep").alias("_id")).distinct()
     texts = saved(rows.join(in_buckets, "_id", "left_semi"), "candidate-texts")
@@ -204,10 +242,10 @@ def near_duplicate_groups(
 
     groups = connected_components(links)
     members = buckets.join(groups, F.col("rep") == F.col("node"), "left").select(
-        "_key", "rep", "_size", F.coalesce("component_id", "rep").alias("_group")
+        "_key", "rep", "_size", "_load", F.coalesce("component_id", "rep").alias("_group")
     )
     divided = members.groupBy("_key").agg(F.min("_group").alias("_from"), F.max("_group").alias("_to")).where("_from < _to")
-    n_blocks = F.ceil(F.col("_size") / BLOCK_TEXTS)
+    n_blocks = F.ceil(F.greatest(F.col("_size") / BLOCK_TEXTS, F.col("_load") / BLOCK_SHINGLES))
     members = (
         members.join(divided, "_key").withColumn("_block", F.pmod(F.xxhash64("rep"), n_blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1)))
@@ -215,8 +253,10 @@ def near_duplicate_groups(
         .select("_key", F.least("_block", "_other").alias("_low_block"),
                 F.greatest("_block", "_other").alias("_high_block"), "_block", "rep", "_group", "_bands", "_sketch")
     )
-    likely = saved(_likely_pairs(members, percent / 100 - LIKELY), "likely-pairs")
-    more = _check(likely, texts, shingle_words, percent)
+    least = percent / 100 - LIKELY
+    likely = saved(_by_meeting(members, lambda table: _involved(table, least), members.schema), "likely-texts")
+    likely = likely.join(texts, F.col("rep") == F.col("_id")).drop("_id")
+    more = saved(_by_meeting(likely, lambda table: _joining_links(table, least, shingle_words, percent), "a bigint, b bigint"), "more-links")
 
     placed = signed.join(classes, same_set, "left").select("_id", "n_shingles", F.when(F.col("_id").isNotNull(), F.col("rep")).alias("rep"))
     several = placed.groupBy("_id").agg(F.collect_set("rep").alias("_reps")).where(F.size("_reps") > 1)
