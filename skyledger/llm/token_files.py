@@ -7,6 +7,8 @@ which readers take in parallel. Row indexes and Bloom filters on the document id
 from __future__ import annotations
 
 import os
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,9 +19,12 @@ from skyledger.llm.batches import with_arrow_columns
 
 CACHED_WORDS = 1_200_000
 """Distinct words whose ids a Python process remembers; beyond that it starts anew."""
+CLOSING = ".,;:!?"
+"""Punctuation that is cut off a word before it is looked up."""
 _GROUP = 200
 _MARK = b"|"
 _SMALL = "abcdefghijklmnopqrstuvwxyz"
+_LETTERS = _SMALL + "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
 
 
 class WordEncoder:
@@ -38,12 +43,41 @@ class WordEncoder:
         small, large, mark = self._ids([_SMALL, _SMALL.upper(), _MARK.decode()])
         self.ignores_case = np.array_equal(small, large)
         self.mark = mark[0] if len(mark) == 1 else None
+        # Words of letters can go to the model itself, written in its own characters, if what comes before it leaves them whole.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: []
+        pieces = lambda text: [piece for piece, _ in split(text)]
+        own = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        takes_letters = pieces(_LETTERS) == ["".join(own.values())]
+        self.in_own_characters = str.maketrans(own) if takes_letters else {}
+        takes_letters = takes_letters and np.array_equal(self._ids([_LETTERS])[0], self._of_letters(_LETTERS))
+        self.letters = _LETTERS if takes_letters else ""
+        self.closing = {
+            mark.encode(): self._ids([mark])[0].tobytes() for mark in CLOSING
+            if takes_letters and pieces("a" + mark) == [own["a"], mark] and pieces("1" + mark) == ["1", mark]
+        }
         self.controls = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _of_letters(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.in_own_characters))]
+
     def _learn(self, new: set[bytes]) -> None:
+        """Encode words: without the punctuation that closes them, and those of small letters by the model alone."""
+        closed = [word for word in new if word[-1:] in self.closing and word[-2:-1].isalnum()]
+        rest = set()
+        for word in new.difference(closed) | {word[:-1] for word in closed}.difference(self.known):
+            text = word.decode()
+            if self.letters and not text.strip(self.letters):
+                self.known[word] = array("I", self._of_letters(text)).tobytes()
+            else:
+                rest.add(word)
+        self._learn_joined(rest)
+        for word in closed:
+            self.known[word] = self.known[word[:-1]] + self.closing[word[-1:]]
+
+    def _learn_joined(self, new: set[bytes]) -> None:
         """Encode words many at a time, with a mark between them whose id shows where each word's ids end."""
         alone = [word for word in new if self.mark is None or _MARK in word]
         for word, ids in zip(alone, self._ids([word.decode() for word in alone])):
