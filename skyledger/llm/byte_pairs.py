@@ -9,6 +9,7 @@ makes a pair of a lower rank possible, so contracting them one by one would give
 from __future__ import annotations
 
 import base64
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame
 from skyledger.llm import words
 from skyledger.llm.batches import with_arrow_columns
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 """Text bytes that one query encodes or decodes; a longer single text is one block."""
-CACHED_PIECES = 1_000_000
-"""Distinct pieces whose ids a Python process remembers; beyond that it starts anew."""
+CACHED_PIECES = 200_000
+"""Distinct pieces whose ids a Python process remembers; beyond that it keeps those of the current texts."""
 
 CONTRACT = """
-WITH RECURSIVE state(word, place, token, done) USING KEY (place) AS (
+WITH RECURSIVE state(word, place, token, done) {keyed} AS (
     SELECT word, place, token, false FROM bytes
     UNION ALL (
         WITH neighbours AS (
@@ -60,48 +61,62 @@ WITH RECURSIVE state(word, place, token, done) USING KEY (place) AS (
 )
 SELECT word, token FROM state WHERE done ORDER BY place
 """
-"""Tokens of each word in order, from its bytes. A word whose tokens have no merge left is done."""
+"""Tokens of each word in order, from its bytes. A word whose tokens have no merge left is done. ``keyed`` may say that the steps
+replace each other's rows instead of piling up."""
+LONG_PIECE = 256
+"""Bytes from which on a piece takes so many steps that their rows must not pile up."""
 
 JOIN_BYTES = """
-SELECT text, string_agg(bytes, '' ORDER BY place) AS bytes FROM tokens JOIN vocabulary USING (token) GROUP BY text
+SELECT text, string_agg(bytes, '') AS bytes
+FROM (SELECT text, bytes FROM tokens JOIN vocabulary USING (token) ORDER BY place) GROUP BY text
 """
+"""Bytes of each text's tokens. One thread reads the rows in order, which spares sorting each text by itself."""
 
 
-class BytePairs:
-    """A vocabulary of ranks (lines of a token in base64 and its rank), and the pattern that cuts texts into pieces."""
+def _ranks(path: str) -> dict[bytes, int]:
+    """A vocabulary file: lines of a token in base64 and its rank, which is its id."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
-    def __init__(self, path: str, pattern: str):
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.ranks = {token: np.uint32(rank).tobytes() for token, rank in ranks.items()}
-        self.known = dict(self.ranks)
-        self.pattern = regex.compile(pattern)
-        self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = [
-            (ranks[token[:cut]], ranks[token[cut:]], rank)
-            for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        self.duck = duckdb.connect(config={"threads": 1})
-        self._keep("merges", dict(zip(("first_token", "second_token", "merged"), np.array(merges, np.int32).reshape(-1, 3).T.copy())))
-        # One character for each byte, since DuckDB joins strings in order but not bytes.
-        self._keep("vocabulary", {"token": list(ranks.values()), "bytes": [token.decode("latin-1") for token in ranks]})
 
-    def _keep(self, name: str, columns: dict) -> None:
+class _Tables:
+    """A DuckDB database of one table, that queries join with the rows they are given."""
+
+    def __init__(self, name: str, columns: dict):
+        self.duck = duckdb.connect(config={"threads": 1})
         self.duck.register("given", pa.table(columns))
         self.duck.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.duck.unregister("given")
 
-    def _query(self, sql: str, name: str, columns: dict) -> pa.Table:
+    def query(self, sql: str, name: str, columns: dict) -> pa.Table:
         self.duck.register(name, pa.table(columns))
         result = self.duck.sql(sql).to_arrow_table()
         self.duck.unregister(name)
         return result
 
+
+class Encoder:
+    """Turns texts into ids. ``pattern`` cuts a text into the pieces that are encoded one by one."""
+
+    def __init__(self, path: str, pattern: str):
+        ranks = _ranks(path)
+        self.tokens = {token: np.uint32(rank).tobytes() for token, rank in ranks.items()}
+        self.known: dict[bytes, bytes] = {}
+        self.pattern = regex.compile(pattern)
+        self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        merges = np.array([
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
+            for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks
+        ], np.int32).reshape(-1, 3)
+        names = ("first_token", "second_token", "merged")
+        self.tables = _Tables("merges", {name: merges[:, i].copy() for i, name in enumerate(names)})
+
     def _learn(self, pieces: list[str]) -> None:
         data = [piece.encode() for piece in pieces]
         sizes = np.fromiter(map(len, data), np.int64, len(data))
         joined = np.frombuffer(b"".join(data), np.uint8)
-        found = self._query(CONTRACT, "bytes", {
+        keyed = "USING KEY (place)" if sizes.max() >= LONG_PIECE else ""
+        found = self.tables.query(CONTRACT.format(keyed=keyed), "bytes", {
             "word": np.repeat(np.arange(len(data), dtype=np.int32), sizes), "place": np.arange(len(joined), dtype=np.int32),
             "token": self.of_byte[joined],
         })
@@ -115,35 +130,50 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         pieces = [self.pattern.findall(text) for text in texts]
-        here = set().union(*pieces)
-        new = [piece for piece in here if piece.encode() not in self.known]
-        if len(self.known) + len(new) > CACHED_PIECES + len(self.ranks):
-            self.known = dict(self.ranks)
-            new = [piece for piece in here if piece.encode() not in self.known]
+        ids, new = {}, []
+        for piece in set().union(*pieces):
+            data = piece.encode()
+            found = self.tokens.get(data) or self.known.get(data)
+            if found is None:
+                new.append(piece)
+            else:
+                ids[piece] = found
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known = {piece.encode(): found for piece, found in ids.items()}
         if new:
             self._learn(new)
-        ids = {piece: self.known[piece.encode()] for piece in here}
+            ids |= {piece: self.known[piece.encode()] for piece in new}
         return [b"".join(map(ids.__getitem__, text)) for text in pieces]
 
+
+class Decoder:
+    """Turns ids into the bytes that they stand for. An id outside the vocabulary stands for nothing."""
+
+    def __init__(self, path: str):
+        ranks = _ranks(path)
+        # One character for each byte, since DuckDB joins strings in order but not bytes.
+        columns = {"token": list(ranks.values()), "bytes": [token.decode("latin-1") for token in ranks]}
+        self.tables = _Tables("vocabulary", columns)
+
     def decode(self, ids: list[bytes]) -> list[bytes]:
-        """The bytes that each text's ids stand for; an id outside the vocabulary stands for nothing."""
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
-        found = self._query(JOIN_BYTES, "tokens", {
-            "text": np.repeat(np.arange(len(ids)), sizes), "place": np.arange(len(tokens)), "token": tokens,
+        found = self.tables.query(JOIN_BYTES, "tokens", {
+            "text": np.repeat(np.arange(len(ids), dtype=np.int32), sizes), "place": np.arange(len(tokens), dtype=np.int32), "token": tokens,
         })
         texts = dict(zip(found["text"].to_pylist(), found["bytes"].to_pylist()))
         return [texts.get(i, "").encode("latin-1") for i in range(len(ids))]
 
 
-_VOCABULARIES: dict[tuple[str, str], BytePairs] = {}
+@cache
+def _encoder(path: str, pattern: str) -> Encoder:
+    """One encoder per Python process, so that tasks of the same process share the pieces it remembers."""
+    return Encoder(path, pattern)
 
 
-def _vocabulary(path: str, pattern: str) -> BytePairs:
-    """One vocabulary per Python process, so that tasks of the same process share the pieces it remembers."""
-    if (path, pattern) not in _VOCABULARIES:
-        _VOCABULARIES[path, pattern] = BytePairs(path, pattern)
-    return _VOCABULARIES[path, pattern]
+@cache
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
 
 
 def _in_blocks(column: pa.Array, function) -> pa.Array:
@@ -161,17 +191,17 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str, text_col: str =
     """
 
     def encode():
-        vocabulary = _vocabulary(ranks_path, pattern)
-        return lambda batch: {ids_col: _in_blocks(batch.column(text_col).fill_null(""), vocabulary.encode)}
+        encoder = _encoder(ranks_path, pattern)
+        return lambda batch: {ids_col: _in_blocks(batch.column(text_col).fill_null(""), encoder.encode)}
 
     return with_arrow_columns(docs, f"`{ids_col}` binary", encode)
 
 
-def decode_ids(rows: DataFrame, ranks_path: str, pattern: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
+def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """``rows`` with the text that the ids in ``ids_col`` stand for, as UTF-8 bytes in ``bytes_col``. NULL has no bytes."""
 
     def decode():
-        vocabulary = _vocabulary(ranks_path, pattern)
-        return lambda batch: {bytes_col: _in_blocks(batch.column(ids_col).fill_null(b""), vocabulary.decode)}
+        decoder = _decoder(ranks_path)
+        return lambda batch: {bytes_col: _in_blocks(batch.column(ids_col).fill_null(b""), decoder.decode)}
 
     return with_arrow_columns(rows, f"`{bytes_col}` binary", decode)

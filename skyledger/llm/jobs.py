@@ -136,9 +136,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Encode the documents by byte pairs, decode the ids again, and list digests of both."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    vocabulary = (tokenizer_path(BYTE_RANKS), BYTE_PATTERN)
-    encoded = byte_pairs.encode_texts(docs, *vocabulary).select("doc_id", "token_ids")
-    decoded = byte_pairs.decode_ids(encoded, *vocabulary)
+    ranks = tokenizer_path(BYTE_RANKS)
+    encoded = byte_pairs.encode_texts(docs, ranks, BYTE_PATTERN).select("doc_id", "token_ids")
+    decoded = byte_pairs.decode_ids(encoded, ranks)
     return decoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
