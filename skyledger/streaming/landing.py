@@ -11,11 +11,14 @@ is landed once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyledger.functions.json import is_complete_json, json_string_field, parse_json, parse_wrapped, payload_of
 from skyledger.sources.feeds import CHECK_IN_SOURCE_FIELDS, UPDATE_SOURCE_FIELDS, Source
@@ -26,6 +29,7 @@ UPDATES_TOPIC = "status-updates"
 TRACKED_TOPICS = (CHECK_IN_TOPIC, UPDATES_TOPIC)
 MAX_ROWS_PER_FILE = 2000
 MESSAGE_KEY = ["topic", "partition", "offset"]
+OFFSETS_PER_GROUP = 1_000_000
 
 
 def read_topics(spark: SparkSession, bootstrap_servers: str, topics=TRACKED_TOPICS, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -57,11 +61,49 @@ def refusal_reason(topic: Column, value: Column, wrapped_parse: Column | None =
     )
 
 
+def add_range(ranges: list[int], offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Which ``offsets`` come for the first time, and the ranges with them. ``ranges`` lists first and last offset of each."""
+    bounds = np.array(ranges, np.int64).reshape(-1, 2)
+    at = np.searchsorted(bounds[:, 0], offsets, side="right") - 1
+    known = (at >= 0) & (offsets <= np.append(bounds[:, 1], -1)[at])
+    first = np.zeros(len(offsets), bool)
+    first[np.unique(offsets, return_index=True)[1]] = True
+    new = first & ~known
+    starts = np.concatenate([bounds[:, 0], offsets[new]])
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.concatenate([bounds[:, 1], offsets[new]])[order]
+    gaps = np.flatnonzero(starts[1:] > ends[:-1] + 1)
+    merged = np.stack([starts[np.append(0, gaps + 1)], ends[np.append(gaps, len(ends) - 1)]], 1) if len(starts) else bounds
+    return new, merged.ravel().tolist()
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once, however often and late it is delivered again.
+
+    A stream remembers which ranges of offsets have come. Offsets are handed out one after another, so a stretch of
+    ``OFFSETS_PER_GROUP`` soon is a single range, and its state no longer grows. Tasks share a busy partition by stretches.
+    """
+    if not messages.isStreaming:
+        return messages.dropDuplicates(MESSAGE_KEY)
+
+    def land(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ranges = state.get[0] if state.exists else []
+        for batch in batches:
+            new, ranges = add_range(list(ranges), batch["offset"].to_numpy(np.int64))
+            yield batch.loc[new, columns]
+        state.update((ranges,))
+
+    columns, stretch = messages.columns, F.floor(F.col("offset") / OFFSETS_PER_GROUP)
+    return messages.withColumn("_stretch", stretch).groupBy("topic", "partition", "_stretch").applyInPandasWithState(
+        land, messages.schema, "ranges array<bigint>", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages once per (topic, partition, offset), with ``payload_json`` (the value as text) and
     ``reason`` (NULL for kept messages). Each value is parsed once."""
     return (
-        messages.dropDuplicates(MESSAGE_KEY)
+        first_deliveries(messages)
         .withColumn("_wrapped", parse_wrapped(F.col("value").cast("string")))
         .select(
             "topic",

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import loads
@@ -140,3 +141,37 @@ def test_replace_and_append(spark, scratch_dir):
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2]
     loads.load_replace(spark.createDataFrame([(3,)], "k int"), path)
     assert [r.k for r in spark.read.parquet(path).collect()] == [3]
+
+
+def test_stopped_merge_is_finished_by_the_next_one(spark, scratch_dir, monkeypatch):
+    path, month = f"{scratch_dir}/root/table", F.col("month")
+    merge = lambda rows: loads.merge_into_partitions(spark, spark.createDataFrame(rows, "k int, month string, v string"), path, ["k"], "p", month)
+    contents = lambda: sorted((r.k, r.p, r.v) for r in spark.read.parquet(path).collect())
+    merge([(1, "2026-01", "a"), (2, "2026-02", "a"), (3, "2026-03", "a")])
+
+    def stop_between_months(rows, table, partition_col):
+        # As if Spark had put the first month in place and only emptied the second.
+        rows.where("_kept and p = '2026-01'").drop("_kept").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("p").parquet(table)
+        rows.drop("p").limit(0).write.mode("overwrite").parquet(f"{table}/p=2026-02")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loads, "_replace_partitions", stop_between_months)
+        with pytest.raises(RuntimeError):
+            merge([(1, "2026-01", "b"), (2, "2026-02", "b")])
+    assert contents() == [(1, "2026-01", "b"), (3, "2026-03", "a")]
+    merge([(3, "2026-03", "c")])
+    assert contents() == [(1, "2026-01", "b"), (2, "2026-02", "b"), (3, "2026-03", "c")]
+
+
+def test_repair_reports_differences_and_then_nothing(spark, scratch_dir):
+    path, month = f"{scratch_dir}/root/table", F.col("month")
+    frame = lambda rows: spark.createDataFrame(rows, "k int, month string, v string")
+    loads.merge_into_partitions(spark, frame([(1, "a", "x"), (2, "a", "x"), (None, "a", "x"), (4, "b", "x")]), path, ["k"], "p", month)
+    full = frame([(1, "a", "x"), (2, "c", "y"), (3, "a", "x"), (None, "a", "y")])
+    old, new = loads.repair_table(spark, full, path, "k", "p", month)
+    assert {r.k for r in old.collect()} == {2, 4, None} and {r.k for r in new.collect()} == {2, 3, None}
+    assert {(r.k, r.p, r.v) for r in spark.read.parquet(path).collect()} == {tuple(r) for r in full.collect()}
+    old, new = loads.repair_table(spark, full, path, "k", "p", month)
+    assert old.isEmpty() and new.isEmpty()
