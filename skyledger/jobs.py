@@ -541,6 +541,12 @@ def stranded_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return disruptions.stranded_passengers(quality.deduplicate_bookings(v.raw.bookings, v.payments), v.schedule, load, v.updates)
 
 
+def reroute_cancelled_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The earliest arrival with partner airlines for every cancelled flight, with changes of planes."""
+    v = _views(spark, raw_dir)
+    return disruptions.reroute_cancelled_flights(v.schedule, v.updates, v.raw.table("raw_partner_flights"))
+
+
 def raw_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Total and dropped rows per raw feed under the silver required-field rules."""
     raw = RawFeeds(spark, raw_dir)
