@@ -255,6 +255,23 @@ def plan_replacement(
     _record(spark, path, merge, place, False)
 
 
+def delete_keys(spark: SparkSession, path: str, doomed: DataFrame, partition_col: str) -> None:
+    """Delete all rows whose key is in ``doomed`` (its columns are the key) from the partitioned table at ``path``.
+
+    Only partitions that hold such rows are rewritten, from a record as in a merge, so a stopped deletion is finished by the
+    next ``read_merged``. A key with a NULL matches nothing.
+    """
+    target = read_merged(spark, path, partition_col)
+    keys = _written(doomed.dropna().distinct(), "deleted-keys")
+
+    def on(left: DataFrame, right: DataFrame) -> Column:
+        return reduce(and_, (left[k] == right[k] for k in keys.columns))
+
+    if not target.join(keys, on(target, keys), "left_semi").isEmpty():
+        plan_replacement(target, spark.createDataFrame([], target.schema), keys, path, partition_col, on)
+        read_merged(spark, path, partition_col)
+
+
 def repair_table(
     spark: SparkSession, full: DataFrame, path: str, key: str, partition_col: str, partition_expr: Column, key_ranges: int = 4096,
 ) -> tuple[DataFrame, DataFrame]:
