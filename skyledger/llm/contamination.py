@@ -103,7 +103,7 @@ def bisect(values: np.ndarray, order: np.ndarray, depth: int, lo, hi, target, af
 def search(text: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Occurrences of the windows in ``text``: the place, the window, and the words that match from there on, at least."""
     longest = int(passages.widths.max())
-    order = suffix_array(text, max(longest, int(np.diff(np.flatnonzero(passages.text == 0)).max(initial=longest))))
+    order = suffix_array(text, max(longest, int(np.diff(np.flatnonzero(passages.text == 0), prepend=-1).max(initial=longest))))
     values = np.concatenate([text, np.zeros(len(passages.text) + 1, text.dtype)])
     active = np.arange(len(passages.starts))
     lo, hi = np.zeros(len(active), np.int64), np.full(len(active), len(order))

@@ -7,11 +7,11 @@ start, and the language whose pieces take the fewest bytes in all wins.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ SETTINGS = {
 """Short matches count: word parts tell languages apart, and lower levels of compression miss them."""
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -51,14 +51,15 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Dictionaries from a sample of about ``SAMPLE_TEXTS`` labelled texts per language.
+    """Dictionaries from a sample of about ``SAMPLE_TEXTS`` different labelled texts per language.
 
     The sample depends on the texts alone, so reruns agree. Rows without text or language are ignored. What
     comes to the driver is bounded by the number of languages.
     """
     rows = labelled.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull())
     chance = F.xxhash64(text_col).bitwiseAND((1 << 40) - 1) / (1 << 40)
-    sizes = {row[0]: row[1] for row in rows.groupBy(lang_col).count().collect()}
+    different = F.greatest(F.approx_count_distinct(F.xxhash64(text_col)), F.lit(1))
+    sizes = {row[0]: row[1] for row in rows.groupBy(lang_col).agg(different).collect()}
     share = F.lit(0.0)
     for language, n in sizes.items():
         share = F.when(F.col(lang_col) == language, SAMPLE_TEXTS / n).otherwise(share)

@@ -124,9 +124,7 @@ def learn_quality(
         }
 
     sample = with_arrow_columns(rows, "_features array<float>", features).select("_good", "_any", "_features").toArrow()
-    matrix = np.array(sample["_features"].combine_chunks().flatten(), np.float64).reshape(len(sample), -1)
-    if not len(sample):
-        matrix = np.zeros((0, _N_KINDS + 6))
+    matrix = np.array(sample["_features"].combine_chunks().flatten(), np.float64).reshape(-1, _N_KINDS + 6)
     good, any_ = (np.array(sample[name].to_pylist(), bool) for name in ("_good", "_any"))
     return fit(matrix[good], matrix[any_], prior)
 

@@ -2,8 +2,9 @@
 
 Every entity gets a made-up one of the same kind, derived from it with a secret key: digits become digits and letters
 letters, in the same script and case, and a name keeps its gender. The same entity always gets the same surrogate, however
-it is written, so texts still say who is who. A check over the whole corpus finds entities whose surrogates coincide with each
-other or with a real entity; all but one of them draw again until every surrogate is distinct.
+it is written, so texts still say who is who. Addresses, numbers and secrets are permuted among all values of their format, which
+keeps them distinct and never leaves one as it was. For surnames a check over the whole corpus finds those whose surrogates coincide
+with each other or with a real surname; all but one of them draw again until every surrogate is distinct.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from skyledger.llm.groups import saved
 TITLES = {
     "Mr": "male", "Mister": "male", "Monsieur": "male", "Herr": "male", "Señor": "male", "Господин": "male",
     "Mrs": "female", "Ms": "female", "Miss": "female", "Madame": "female", "Mme": "female", "Frau": "female",
-    "Señora": "female", "Госпожа": "female",
+    "Señora": "female", "Госпожа": "female", "Dr": "any", "Prof": "any",
 }
-"""Forms of address, which give a name away and its gender."""
+"""Forms of address, which give a name away and mostly its gender."""
 GIVEN_NAMES = {
     ("latin", "female"): "Alice Anna Carmen Claire Elena Emma Hannah Julia Laura Lucy Maria Marie Nina Olivia Sarah Sophie".split(),
     ("latin", "male"): "Adam Carlos Daniel David Felix Hugo Jacob James John Louis Lucas Martin Michael Oscar Paul Peter".split(),
@@ -37,22 +38,27 @@ GIVEN_NAMES = {
 SYLLABLES = {
     "latin": "ba de fi go ku la mer nor pin ros sel tam vin wes".split(),
     "cyrillic": "ба де ви го ку ла мер нор пин рос сел там".split(),
+    "greek": "βα δε φι γο κου λα μερ νορ πιν ρος σελ ταμ".split(),
 }
 """Parts that surnames are made up of."""
 
 _GENDER = {name: (script, gender) for (script, gender), names in GIVEN_NAMES.items() for name in names}
-_NAME = rf"[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+"
+_CAPITAL = r"[^\W\d_a-zа-яα-ω]"
+_NAME = rf"{_CAPITAL}(?:[^\W\d_]|['’-](?={_CAPITAL}))+"
+_GIVEN = "|".join(_GENDER)
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}"),
     "secret": re.compile(r"(?<!\w)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w)"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"),
     "card": re.compile(r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)"),
-    "name": re.compile(rf"(?<!\w)(?:(?P<title>{'|'.join(TITLES)})\.? (?:(?P<given>{'|'.join(_GENDER)}) )?|(?P<first>{'|'.join(_GENDER)}) )(?P<last>{_NAME})"),
+    "phone": re.compile(
+        r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{8,15}|0\d(?:[ .-]\d\d){4})(?!\w)"
+    ),
+    "name": re.compile(rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? (?P<given>(?:(?:{_GIVEN}) )*)|(?P<first>(?:(?:{_GIVEN}) )+))(?P<last>{_NAME})"),
 }
 """What each kind of entity looks like, in order of precedence. A secret is a key or token in hexadecimal digits."""
 _DIGIT = re.compile(r"\d")
-_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
+_WORD = re.compile(rf"(?<!\w)[^\W\d_](?:[^\W\d_]|['’-](?={_CAPITAL}))*(?!\w)")
 
 
 @dataclass(frozen=True)
@@ -76,9 +82,10 @@ def mentions(text: str) -> list[Mention]:
         new = []
         for match in pattern.finditer(free):
             if kind == "name":
-                if match["given"] or match["first"]:
-                    group = "given" if match["given"] else "first"
-                    new.append(Mention(*match.span(group), "given", match[group]))
+                start = match.start("first" if match["first"] else "given")
+                for name in (match["first"] or match["given"]).split():
+                    new.append(Mention(start, start + len(name), "given", name))
+                    start += len(name) + 1
                 new.append(Mention(*match.span("last"), "surname", match["last"].lower()))
             else:
                 value = re.sub(r"\D", "", match[0]) if kind in ("card", "phone") else match[0].lower()
@@ -113,26 +120,70 @@ def _luhn(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _permuted(number: int, size: int, key: bytes, back: bool = False) -> int:
+    """The place of ``number`` in a keyed permutation of ``range(size)``; with ``back``, the number at that place.
+
+    Four rounds of a Feistel network permute the next power of four, and are repeated while they lead out of the range.
+    """
+    half = (size.bit_length() + 1) // 2
+    while True:
+        left, right = number >> half, number & ((1 << half) - 1)
+        for step in (3, 2, 1, 0) if back else (0, 1, 2, 3):
+            shown = left if back else right
+            mask = hashlib.shake_256(key + bytes([step]) + shown.to_bytes(half // 8 + 1)).digest(half // 8 + 1)
+            mixed = (right if back else left) ^ int.from_bytes(mask) & ((1 << half) - 1)
+            left, right = (mixed, left) if back else (right, mixed)
+        number = left << half | right
+        if number < size:
+            return number
+
+
+def _another(key: bytes, kind: str, digits: list[int], sizes: list[int]) -> list[int]:
+    """Other digits for a number whose places have these ``sizes``: its neighbour in a keyed order of all such numbers. So no two
+    numbers get the same digits, and none keeps its own."""
+    number, size = 0, 1
+    for digit, places in zip(digits, sizes):
+        number, size = number * places + digit, size * places
+    if size == 1:
+        return digits
+    key = hmac.new(key, repr((kind, sizes)).encode(), hashlib.sha256).digest()
+    number = _permuted((_permuted(number, size, key) + 1) % size, size, key, back=True)
+    out = []
+    for places in reversed(sizes):
+        number, digit = divmod(number, places)
+        out.append(digit)
+    return out[::-1]
+
+
+def _alphabet(character: str, kind: str) -> str:
+    """Characters that may stand for this one: its like in ASCII, or the letters around it in other scripts."""
+    if character in "0123456789":
+        return "0123456789"
+    if "a" <= character <= "z":
+        return "abcdef" if kind == "secret" else "abcdefghijklmnopqrstuvwxyz"
+    block = ord(character) & ~31
+    return "".join(map(chr, range(block, block + 32))) if character.isalpha() else character
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The made-up entity for ``value``. Each ``attempt`` gives another one."""
+    """The made-up entity for ``value``. For a surname each ``attempt`` gives another one."""
     draws = _draws(key, kind, value, attempt)
     if kind == "given":
         names = GIVEN_NAMES[_GENDER[value]]
         shift = 1 + next(_draws(key, kind)) % (len(names) - 1)
         return names[(names.index(value) + shift) % len(names)]
     if kind == "surname":
-        parts = SYLLABLES["cyrillic" if re.search("[а-яё]", value) else "latin"]
+        parts = SYLLABLES["cyrillic" if re.search("[а-яё]", value) else "greek" if re.search("[α-ω]", value) else "latin"]
         return "".join(parts[next(draws) % len(parts)] for _ in range(3 + attempt // 4))
     if kind == "ip":
-        return ".".join(str(1 + next(draws) % 254) for _ in range(4))
-    kept = len(value) - len(value.rpartition(".")[2]) if kind == "email" else len(value)
-    letters = "abcdef" if kind == "secret" else "abcdefghijklmnopqrstuvwxyz"
-    out = "".join(
-        str(next(draws) % 10) if c.isdigit() else letters[next(draws) % len(letters)] if c.isalpha() else c for c in value[:kept]
-    ) + value[kept:]
-    if kind == "card" and _luhn(value) == 0:
-        out = next(x for d in range(10) if _luhn(x := out[:-1] + str(d)) == 0)
-    return out
+        return ".".join(map(str, _another(key, kind, [int(part) for part in value.split(".")], [256] * 4)))
+    kept = value.rindex(".") if kind == "email" else len(value) - (kind == "card")
+    alphabets = [_alphabet(c, kind) for c in value[:kept]]
+    places = _another(key, kind, [a.index(c) for a, c in zip(alphabets, value)], [len(a) for a in alphabets])
+    out = "".join(a[place] for a, place in zip(alphabets, places))
+    if kind == "card":  # The last digit keeps the check sum, so a valid number stays valid.
+        return next(x for d in range(10) if _luhn(x := out + str(d)) == _luhn(value))
+    return out + value[kept:]
 
 
 def written_like(mention: str, kind: str, value: str) -> str:
@@ -155,7 +206,7 @@ def replace(text: str, choose: Callable[[str, str], str]) -> tuple[str, int]:
 
 
 def _redraws(entities: DataFrame, key: bytes) -> DataFrame:
-    """``kind``, ``value`` and ``attempt`` of entities that have to draw again so that all surrogates differ."""
+    """``kind``, ``value`` and ``attempt`` of surnames that have to draw again so that all surrogates differ."""
     def draw(rows: DataFrame, attempt: int) -> DataFrame:
         def run():
             return lambda batch: {"made": pa.array(
@@ -181,12 +232,13 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
 
     Finds e-mail addresses, IP addresses, card and phone numbers, secret tokens, and names after a form of address or a common given name,
     which are then replaced in the rest of their text too.
-    The same key gives the same surrogates, except where a larger corpus makes some draw again. A NULL text stays NULL.
+    The same key gives the same surrogates, except where a larger corpus makes some surnames draw again. A NULL text stays NULL, an
+    empty one empty, and repeated rows change alike. A column that is already called ``n_replaced`` is replaced.
     """
     def find():
         def of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             found = [
-                sorted({(m.kind, m.value) for m in mentions(t) if m.kind != "given"}) if t else [] for t in batch.column("_text").to_pylist()
+                sorted({(m.kind, m.value) for m in mentions(t) if m.kind == "surname"}) if t else [] for t in batch.column("_text").to_pylist()
             ]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
             return {"_found": pa.array([[{"kind": k, "value": v} for k, v in row] for row in found], kind)}
@@ -216,5 +268,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
             return {text_col: pa.array([t for t, _ in out], pa.string()), "n_replaced": pa.array([n for _, n in out], pa.int64())}
         return of
 
-    rows = docs.join(per_text, text_hash == per_text["_hash"], "left").drop("_hash")
-    return with_arrow_columns(rows, f"`{text_col}` string, n_replaced bigint", change).drop("_attempts")
+    # Other columns travel packed, so that their names can't clash.
+    others = [c for c in docs.columns if c.lower() not in (text_col.lower(), "n_replaced")]
+    packed = docs.select(F.col(text_col), text_hash.alias("_hash"), F.struct(F.lit(0), *others).alias("_row"))
+    rows = with_arrow_columns(packed.join(per_text, "_hash", "left"), f"`{text_col}` string, n_replaced bigint", change)
+    unpacked = {c: F.col("_row").getField(c).alias(c) for c in others}
+    return rows.select(*(unpacked.get(c, F.col(text_col)) for c in docs.columns if c.lower() != "n_replaced"), "n_replaced")

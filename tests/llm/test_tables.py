@@ -150,6 +150,25 @@ def test_surrogates_differ_in_documents_without_an_id(spark):
     assert len(got) == len(set(got)) == len(names)
 
 
+def test_languages_of_copied_texts_and_texts_without_letters(spark):
+    """A language whose rows are mostly copies of one made-up text is learned like the others."""
+    rows = [("xx", "zuko mirat polen dwa")] * 400 + [("fr", f"le chat numéro {i} dort dans la maison") for i in range(40)]
+    model = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert set(model.samples) == {"xx", "fr"}
+    asked = spark.createDataFrame([("½ ② 7",), ("zuko mirat",), ("",)], "text string")
+    assert [r.lang_pred for r in language.identify_language(asked, model).collect()] == ["und", "xx", "und"]
+
+
+def test_empty_tables_and_clashing_names(spark):
+    none = spark.createDataFrame([], "doc_id bigint, text string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    one = spark.createDataFrame([(1, "Mr Smith", 5, 6, 7)], "doc_id bigint, text string, _attempts int, _hash int, _row int")
+    assert quality.score_quality(one, quality.learn_quality(none, labels)).first().quality_score == 0.5
+    changed = surrogates.replace_personal_data(one, b"key")
+    assert changed.columns == [*one.columns, "n_replaced"] and tuple(changed.first())[2:] == (5, 6, 7, 1)
+    assert surrogates.replace_personal_data(none, b"key").count() == 0
+
+
 def test_personal_data_and_language_and_quality(docs, spark):
     people = spark.createDataFrame([(1, "mail a1@b.example.com"), (2, None), (3, "A1@B.example.com and c2@b.example.com")], "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in surrogates.replace_personal_data(people, b"key").collect()}

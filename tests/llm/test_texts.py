@@ -72,7 +72,8 @@ def test_likely_pairs_are_reported_in_their_first_common_bucket():
              "_bands": [first, *shared], "_sketch": sketch}
             for rep, first in ((5, 100), (6, 101))
         ]
-        found += zip(*minhash._likely(pa.Table.from_pylist(rows), 0.7))
+        pairs = minhash._likely(pa.Table.from_pylist(rows), 0.7)
+        found += [(rows[i]["rep"], rows[j]["rep"]) for i, others in pairs for j in others]
     assert found == [(5, 6)]
 
 
@@ -150,6 +151,34 @@ def test_surrogates_keep_kind_format_and_identity():
         assert surrogates.replace(clean, choose) == (clean, 0)
 
 
+@pytest.mark.parametrize(("text", "kept"), [
+    ("Mr McDonald", "Mr"), ("Mr Smith-Jones", "Mr"), ("Anna Maria Smith", ""), ("Mrs O'Brien", "Mrs"), ("Mr SMITH", "Mr"), ("Dr Miller", "Dr"),
+    ("+14155552671", ""), ("01 23 45 67 89", ""), ("Mr Παπαδόπουλος", "Mr"), ("é.b@c.example.com", ""),
+])
+def test_whole_names_and_numbers_are_replaced(text, kept):
+    """All of these people and numbers are made up."""
+    out, n = surrogates.replace(text, lambda kind, value: surrogates.surrogate(b"key", kind, value))
+    assert n and not set(re.findall(r"\w{3,}", text)) & set(re.findall(r"\w{3,}", out)) - {"Mrs", "com"} and out.startswith(kept)
+    assert ("Π" not in text) or re.fullmatch("Mr [Α-Ωα-ως]+", out)
+    assert surrogates.replace("Mr Smith's car", lambda *_: "x")[0] == "Mr X's car"
+
+
+def test_short_formats_have_surrogates_for_every_value():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    addresses = [f"{a}@{b}.com" for a in letters for b in letters]
+    made = [surrogates.surrogate(b"key", "email", address) for address in addresses]
+    assert sorted(made) == addresses and all(a != b for a, b in zip(addresses, made))
+    cards = [f"4{i:012d}" for i in range(500)]
+    made = [surrogates.surrogate(b"key", "card", card) for card in cards]
+    assert len({*made}) == 500 and [*map(surrogates._luhn, made)] == [*map(surrogates._luhn, cards)]
+
+
+def test_longest_match_in_the_first_item():
+    passages = contamination.prepare(["1", "2"], ["a b a b a b a b a c", "x y"], 2)
+    batch = pa.RecordBatch.from_pydict({"text": ["z a b a b a b a b a c z"]})
+    assert contamination._match(batch, "text", passages, False)["longest_words"].to_pylist() == [10]
+
+
 def test_lattice_points_are_the_nearest():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 8))
