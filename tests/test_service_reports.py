@@ -47,6 +47,24 @@ def test_rebooking_options(spark):
     assert got == {1: ("small", 1), 2: ("large", 8), 3: ("small", 1), 4: (None, None)}
 
 
+def test_rebooking_does_not_compare_all_flights_of_a_route(spark):
+    """Made-up flights, one an hour on one route, every second one cancelled: rows grow with flights, not with pairs of them."""
+    n = 2000
+    hours = spark.range(n).select(
+        F.format_string("f%05d", "id").alias("flight_id"), F.timestamp_add("HOUR", F.col("id"), F.lit(T(2026, 1, 1)).cast("timestamp_ntz")).alias("departure_date"),
+        F.lit("A").alias("departure_airport"), F.lit("B").alias("destination_airport"), (F.col("id") % 2 == 0).alias("gone"), "id",
+    )
+    updates = hours.where("gone").select("flight_id", F.lit("CANCELLED").alias("status"), F.col("departure_date").alias("new_departure_date"), F.col("departure_date").alias("update_time"))
+    load = hours.select("flight_id", F.lit(9).alias("capacity"), (F.col("id") % 4).alias("booked"))
+    bookings = hours.where("gone").select(F.col("id").cast("int").alias("booking_id"), "flight_id", F.when(F.col("id") % 3 > 0, 7).cast("int").alias("passenger_count"))
+    options = disruptions.rebooking_options(bookings, hours.drop("gone", "id"), load, updates)
+    joins = [line for line in options._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line]
+    assert joins and not any(">" in line.replace(">=", "").replace("->", "") and "departure_date" in line for line in joins)
+    # Flights 1, 5, 9... have 8 free seats, flights 3, 7, 11... have 6.
+    step = lambda i: i + 1 if i % 3 == 0 or i % 4 == 0 else i + 3
+    assert {r.booking_id: r.new_flight_id for r in options.collect()} == {i: f"f{step(i):05d}" if step(i) < n else None for i in range(0, n, 2)}
+
+
 def test_booking_price_corrections(spark):
     rows = [
         ("BK-1", "99.50", "2026-01-01"), ("1", " 99.5 ", "2026-01-03"), ("bk1", "80", "2026-01-10"), ("bk1", "80", "2026-01-10"),
