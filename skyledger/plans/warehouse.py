@@ -25,6 +25,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import loads
 from skyledger.plans import gold, silver
@@ -92,18 +93,20 @@ class Warehouse:
     # ---------------------------------------------------------------------------------------- loads
     def load_silver_payments(self) -> None:
         """Append the payments of raw files not loaded before; malformed payloads are quarantined."""
+        for query in self._start_payments():
+            query.awaitTermination()
+
+    def _start_payments(self) -> list[StreamingQuery]:
         source = self.raw.stream("raw_payments")
         outputs = (
             (silver.silver_payments, self.path("silver_payments"), "silver_payments"),
             (silver.payments_quarantine, self.quarantine_path("silver_payments"), "silver_payments_quarantine"),
         )
-        queries = [
+        return [
             transform(source, carry=("batch",)).writeStream.format("parquet").partitionBy("batch")
             .option("checkpointLocation", self.checkpoint_path(name)).trigger(availableNow=True).start(path)
             for transform, path, name in outputs
         ]
-        for query in queries:
-            query.awaitTermination()
 
     def append_payment_batches(self, raw: DataFrame) -> None:
         """Append the payments of whole batches that the table does not hold yet. For feeds delivered as complete
@@ -120,16 +123,18 @@ class Warehouse:
 
     def load_streamed_silver(self, name: str) -> None:
         """Append rows of raw files not loaded before, through an ``availableNow`` checkpointed stream."""
+        self._start_streamed(name).awaitTermination()
+
+    def _start_streamed(self, name: str) -> StreamingQuery:
         feed, transform = STREAMED_SILVER[name]
         source = self.raw.stream(feed)
-        query = (
+        return (
             transform(source)
             .writeStream.format("parquet")
             .option("checkpointLocation", self.checkpoint_path(name))
             .trigger(availableNow=True)
             .start(self.path(name))
         )
-        query.awaitTermination()
 
     def load_silver_schedule(self) -> None:
         loads.load_replace(silver.silver_flight_schedule(self.raw.schedule), self.path("silver_flight_schedule"))
@@ -212,10 +217,11 @@ class Warehouse:
 
     def refresh(self) -> DataFrame:
         """Run every load in dependency order and return (table_name, rows) for all twelve tables."""
-        self.load_silver_payments()
-        for name in STREAMED_SILVER:
-            self.load_streamed_silver(name)
+        # These depend on nothing but their feeds, so they share the cluster.
+        streams = [*self._start_payments(), *map(self._start_streamed, STREAMED_SILVER)]
         self.load_silver_schedule()
+        for query in streams:
+            query.awaitTermination()
         self.load_silver_bookings()
         for name in SNAPSHOTS:
             self.load_snapshot(name)

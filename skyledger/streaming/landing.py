@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skyledger.functions.json import is_complete_json, json_string_field, parse_json, parse_wrapped, payload_of
+from skyledger.functions.json import FLAT_OBJECT, is_complete_json, json_string_field, parse_json, parse_wrapped, payload_of
 from skyledger.sources.feeds import CHECK_IN_SOURCE_FIELDS, UPDATE_SOURCE_FIELDS, Source
 
 # Topics the landing job keeps; anything else is refused as untracked.
@@ -56,6 +56,7 @@ def refusal_reason(topic: Column, value: Column, wrapped_parse: Column | None =
         F.when(~topic.isin(*TRACKED_TOPICS) | topic.isNull(), F.lit("untracked_topic"))
         .when(value.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
+        .when(text.rlike(FLAT_OBJECT), F.lit(None))
         .when(~is_complete_json(text, w), F.lit("malformed_json"))
         .when(~F.schema_of_variant(payload_of(w)).startswith("OBJECT"), F.lit("not_object"))
     )
@@ -101,18 +102,20 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages once per (topic, partition, offset), with ``payload_json`` (the value as text) and
-    ``reason`` (NULL for kept messages). Each value is parsed once."""
-    return (
-        first_deliveries(messages)
-        .withColumn("_wrapped", parse_wrapped(F.col("value").cast("string")))
-        .select(
-            "topic",
-            F.col("partition").cast("int").alias("partition"),
-            F.col("offset").cast("bigint").alias("offset"),
-            "timestamp",
-            F.col("value").cast("string").alias("payload_json"),
-            refusal_reason(F.col("topic"), F.col("value"), F.col("_wrapped")).alias("reason"),
-        )
+    ``reason`` (NULL for kept messages). Values are parsed, once at most, where they are read: repeated deliveries are found by
+    few tasks, as many as there are stretches of offsets."""
+    text = F.col("value").cast("string")
+    return first_deliveries(
+        messages.withColumn("_wrapped", F.when(~text.rlike(FLAT_OBJECT), parse_wrapped(text)))
+        .withColumn("reason", refusal_reason(F.col("topic"), F.col("value"), F.col("_wrapped")))
+        .drop("_wrapped")
+    ).select(
+        "topic",
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        "timestamp",
+        text.alias("payload_json"),
+        "reason",
     )
 
 
@@ -167,11 +170,10 @@ def payload_fields(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Typed view of landed payloads: each wire field read by its exact name into the landed column
     name; absent fields and non-string values are NULL. ``ingestion_timestamp`` comes from the landing
     stamp, not from the payload."""
-    parsed = parse_json("payload_json")
-    cols = [json_string_field(parsed, wire).alias(name) for wire, name in fields.items()]
-    if "ingestion_timestamp" in landed.columns:
-        cols.append(F.col("ingestion_timestamp"))
-    return landed.select(*cols)
+    values = F.struct(*[json_string_field(F.col("_parsed"), wire).alias(name) for wire, name in fields.items()])
+    stamp = [c for c in landed.columns if c == "ingestion_timestamp"]
+    # As a row of its own: filters on plain columns would move before the parse and repeat it for each field.
+    return landed.withColumn("_parsed", parse_json("payload_json")).select(F.inline(F.array(values)), *stamp)
 
 
 def landed_feeds(landed_dir: str) -> dict[str, Source]:

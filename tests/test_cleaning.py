@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from skyledger.functions import cleaning as C
-from skyledger.functions.json import is_complete_json
+from skyledger.functions.json import FLAT_OBJECT, is_complete_json
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -105,3 +105,16 @@ def test_complete_json(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(F.coalesce(is_complete_json("v"), F.lit(False))).collect()]
     assert got == [True, True, True, False, False, False, False, False, True, False]
+
+
+def test_flat_objects_are_told_from_other_json(spark):
+    """The quick test for flat objects never accepts what the parser refuses. All texts are made up."""
+    flat = ['{"a": "x", "b c": -1.50,\n"d": null}', '{"a":"é {}[],:"}', '{"a":0,"a":true}']
+    complete = [*flat, "{}", '{"a": {"b": [1]}}', '{"a": "\\n"}', "[1, 2]", '{"a": 1e5}', '{"a": 1}\n']
+    broken = [
+        '{"a": 1} x', '{"a": 01}', '{"a": 1,}', "{'a': 1}", '{"a": "\n"}', '{"a": "\\x"}', '{"a" 1}', '{"a": 1.}', '{"a": +1}',
+        '{"a": "b"c"}', '{"a": 1}, "z": 2', '{"a": NaN}', '{a: 1}', "",
+    ]
+    texts = spark.createDataFrame([(t,) for t in complete + broken], "text string")
+    got = {r.text: (r.flat, r.complete) for r in texts.select("text", F.col("text").rlike(FLAT_OBJECT).alias("flat"), is_complete_json("text").alias("complete")).collect()}
+    assert got == {t: (t in flat, t in complete) for t in complete + broken}

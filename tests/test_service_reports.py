@@ -112,3 +112,14 @@ def test_warehouse_from_topics_resumes(spark, small_dir, scratch_dir):
     messages = landing.kept_messages(spark.read.parquet(f"{small_dir}/topic_messages.parquet")).where(F.col("topic") == landing.CHECK_IN_TOPIC)
     expected = silver.silver_check_in(landing.payload_fields(messages, CHECK_IN_SOURCE_FIELDS))
     assert held[0]["silver_check_in"] == spark_rows(expected) and sum(held[0]["silver_check_in"].values()) > 0
+
+
+def test_landed_payloads_are_parsed_once(spark):
+    """However many fields the silver load requires, a payload isn't parsed again for each."""
+    from skyledger.plans import silver
+    from skyledger.sources.feeds import CHECK_IN_SOURCE_FIELDS
+    from skyledger.streaming import landing
+
+    landed = spark.range(1).select(F.col("id").cast("string").alias("payload_json"), F.lit("").alias("ingestion_timestamp"))
+    plan = silver.silver_check_in(landing.payload_fields(landed, CHECK_IN_SOURCE_FIELDS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
