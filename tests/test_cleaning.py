@@ -118,3 +118,8 @@ def test_flat_objects_are_told_from_other_json(spark):
     texts = spark.createDataFrame([(t,) for t in complete + broken], "text string")
     got = {r.text: (r.flat, r.complete) for r in texts.select("text", F.col("text").rlike(FLAT_OBJECT).alias("flat"), is_complete_json("text").alias("complete")).collect()}
     assert got == {t: (t in flat, t in complete) for t in complete + broken}
+
+
+def test_flight_codes_keep_ascii_letters_and_digits_only(spark):
+    codes = spark.createDataFrame([(" él-1٣0_ß\n",), ("hbn-1 04",), ("ſ𝟏K",), ("",), (None,)], "code string")
+    assert [r[0] for r in codes.select(C.normalize_code("code")).collect()] == ["L10", "HBN104", "K", "", None]
